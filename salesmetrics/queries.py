@@ -30,6 +30,8 @@ from salesmetrics.operators.base import (
     sized_broadcast,
     DEFAULT_BROADCAST_ROWS,
 )
+from salesmetrics.session import work_dir
+from salesmetrics.sources import workbooks
 from salesmetrics.sources.tables import (
     REQUIRED_COLUMNS,
     read_inputs,
@@ -308,5 +310,56 @@ def seller_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.seller_month_gaps(_prepared(spark, data_dir))
 
 
+def amount_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose revenue is not a number, written to a quarantine table and read back.
+
+    The base is not changed: those rows still count as zero revenue.
+    """
+    rows = quality.amount_quarantine(_operations(spark, data_dir))
+    path = work_dir(spark, "amount_quarantine")
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def operations_latest_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.latest_line_versions(_operations(spark, data_dir))
+
+
+# -- uploaded workbooks ------------------------------------------------------------------
+def _workbook_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    wb = read_table(spark, data_dir, "workbooks")
+    require_columns(wb, ["file_name", "content"], "workbooks")
+    return workbooks.decode_workbooks(wb)
+
+
+def workbook_ingest_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction rows of every accepted workbook, decoded on the executors."""
+    return workbooks.operation_rows(_workbook_records(spark, data_dir))
+
+
+def workbook_ingest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.site_rows(_workbook_records(spark, data_dir))
+
+
+def workbook_ingest_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.budget_rows(_workbook_records(spark, data_dir))
+
+
+def workbook_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that cannot feed the report, written to a quarantine table and read back."""
+    rejected = workbooks.rejects(_workbook_records(spark, data_dir))
+    path = work_dir(spark, "workbook_rejects")
+    rejected.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
+
+
+def required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.required_columns(_workbook_records(spark, data_dir))
+
+
+def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.date_cells(_workbook_records(spark, data_dir))
+
+
+def invalid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.invalid_dates(_workbook_records(spark, data_dir))

@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Workbook files travel to Python workers whole; keep Arrow batches small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 
