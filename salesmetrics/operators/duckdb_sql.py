@@ -428,6 +428,16 @@ SELECT sp.seller_key, sp.region, sp.city, sp.accumulated_revenue,
        COALESCE(react.n, 0) AS to_reactivate
 FROM sp LEFT JOIN port2 p USING (seller_key) LEFT JOIN react USING (seller_key)"""
 
+BASE_FILE_REFRESH_SQL = PREFIX.replace(
+    "  FROM operations\n),",
+    "  FROM (SELECT DISTINCT * FROM operations o WHERE loaded_at = "
+    "(SELECT max(loaded_at) FROM operations p WHERE p.file_name = o.file_name))\n),",
+    1,
+) + """
+SELECT file_name, row_num, op_ts, seller, CAST(amount AS DOUBLE) AS revenue, customer_no, guide,
+       loaded_at, notes, month, quarter, seller_key, city, region, CAST(budget AS DOUBLE) AS budget
+FROM base"""
+
 
 def _collect() -> dict[str, str]:
     out = {}

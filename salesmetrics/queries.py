@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmetrics.operators import (
     approx,
+    dormancy,
     concentration,
     projection,
     quality,
@@ -30,6 +31,7 @@ from salesmetrics.operators.base import (
     sized_broadcast,
     DEFAULT_BROADCAST_ROWS,
 )
+from salesmetrics.plans import export, per_file, report
 from salesmetrics.session import work_dir
 from salesmetrics.sources import workbooks
 from salesmetrics.sources.tables import (
@@ -363,3 +365,41 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.invalid_dates(_workbook_records(spark, data_dir))
+
+
+# -- report runs and exports -----------------------------------------------------------
+def sales_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the twelve report tables and the manifest to a new folder; return the manifest."""
+    return report.write_report(spark, _prepared(spark, data_dir), work_dir(spark, "sales_report_run"))
+
+
+def report_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched base written partitioned by month and read back."""
+    path = work_dir(spark, "report_roundtrip")
+    return report.base_roundtrip(spark, _prepared(spark, data_dir), path)
+
+
+def workbook_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report run separately for each accepted workbook; row counts per file and table."""
+    return per_file.write_per_file_reports(
+        spark, _workbook_records(spark, data_dir), work_dir(spark, "workbook_report_run")
+    )
+
+
+def workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One workbook per seller, written as a binary table and read back."""
+    books = export.seller_workbooks(_prepared(spark, data_dir))
+    path = work_dir(spark, "workbook_export")
+    books.write.mode("overwrite").parquet(path)
+    return spark.read.schema(books.schema).parquet(path)
+
+
+def report_sheet_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique sheet names for a one-workbook-per-region export, one sheet per seller."""
+    return export.region_sheet_names(_prepared(spark, data_dir))
+
+
+def dormancy_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dormancy probability per seller-customer pair from a model fitted on the history."""
+    p = _prepared(spark, data_dir)
+    return dormancy.score_pairs(p, dormancy.fit_dormancy(p))
