@@ -24,20 +24,12 @@ def run_duck(con: duckdb.DuckDBPyConnection, sql: str) -> pd.DataFrame:
     return con.sql(sql).df()
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
     if isinstance(v, (np.floating, float, decimal.Decimal)):
         f = float(v)
-        if math.isnan(f):
-            return None
-        if math.isinf(f):
-            return "inf" if f > 0 else "-inf"
-        if f == 0:
-            return "0"
-        return f"{f:.{digits}g}"
+        return None if math.isnan(f) else f
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (pd.Timestamp, dt.datetime)):
@@ -46,26 +38,44 @@ def _norm(v, digits: int):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, (list, tuple, np.ndarray)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def normalized_rows(df: pd.DataFrame, digits: int = 9) -> list[tuple]:
-    rows = []
-    for rec in df.itertuples(index=False, name=None):
-        rows.append(tuple(_norm(v if not (isinstance(v, float) and math.isnan(v)) else None, digits) for v in rec))
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+def _sort_key(row: tuple) -> tuple:
+    out = []
+    for x in row:
+        if isinstance(x, float) and not math.isinf(x):
+            x = f"{x:.6g}"
+        out.append((x is None, str(x)))
+    return tuple(out)
+
+
+def normalized_rows(df: pd.DataFrame) -> list[tuple]:
+    rows = [tuple(_norm(v) for v in rec) for rec in df.itertuples(index=False, name=None)]
+    return sorted(rows, key=_sort_key)
+
+
+def _same(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and isinstance(x, int):
+        x, y = float(x), float(y)
+        if math.isinf(x) or math.isinf(y):
+            return x == y
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b, rel) for a, b in zip(x, y))
+    return x == y
 
 
-def diff(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, digits: int = 9) -> str | None:
-    """None when equal; otherwise a short description of the first difference."""
+def diff(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, rel: float = 1e-9) -> str | None:
+    """None when equal as multisets (floats to a relative tolerance); else the first difference."""
     if list(spark_pdf.columns) != list(duck_pdf.columns):
         return f"columns differ: {list(spark_pdf.columns)} vs {list(duck_pdf.columns)}"
-    a, b = normalized_rows(spark_pdf, digits), normalized_rows(duck_pdf, digits)
+    a, b = normalized_rows(spark_pdf), normalized_rows(duck_pdf)
     if len(a) != len(b):
         return f"row counts differ: {len(a)} vs {len(b)}"
     for x, y in zip(a, b):
-        if x != y:
+        if not _same(x, y, rel):
             return f"first differing row:\n  spark {x}\n  duck  {y}"
     return None
 
