@@ -21,15 +21,25 @@ NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Up to 22 integer digits and 8 fractional digits; sums widen to 38 digits.
 AMOUNT_TYPE = DecimalType(30, 8)
 
+# Characters Spark's numeric cast would trim itself but that make text no number here.
+_CONTROL_ENDS = "".join(chr(c) for c in range(0, 32))
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_amount(c: Column | str) -> Column:
-    """Decimal value of a number text, else null."""
+    """Decimal value of a number text (``NUMBER_TEXT`` after trimming spaces), else null.
+
+    Spark's decimal cast accepts exactly that syntax, except that it also
+    reads non-ASCII digits and trims control characters.  Rather than a
+    regular expression on every row, the text must be ASCII (as many bytes
+    as characters) and have no control character at either end.
+    """
     t = F.trim(_col(c))
-    return F.when(t.rlike(NUMBER_TEXT), t.try_cast(AMOUNT_TYPE))
+    plain = (F.length(t) == F.octet_length(t)) & (F.trim(t, F.lit(_CONTROL_ENDS)) == t)
+    return F.when(plain, t.try_cast(AMOUNT_TYPE))
 
 
 def amount_is_number(c: Column | str) -> Column:

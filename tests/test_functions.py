@@ -61,3 +61,33 @@ def test_ratios(spark):
     assert un == [math.inf, -math.inf, None, 2.5, None, None]
     assert gu == [None, None, None, 2.5, None, None]
     assert gr[0] == math.inf and gr[2] is None and gr[3] == pytest.approx(150)
+
+
+def test_amount_guard_equals_the_number_syntax(spark):
+    """The cast-based guard accepts exactly the texts matching the number syntax."""
+    import re
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from salesmetrics.functions.amounts import NUMBER_TEXT, parse_amount
+
+    alphabet = st.sampled_from(list("0123456789+-.eE ,$xN\t") + ["١", "１"])
+    texts = []
+
+    @settings(max_examples=400, suppress_health_check=list(HealthCheck), derandomize=True)
+    @given(st.text(alphabet, max_size=8))
+    def collect(t):
+        texts.append(t)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(parse_amount("s").isNotNull()).collect()]
+    from decimal import Decimal
+
+    pattern = re.compile(NUMBER_TEXT[1:-1])
+    for t, g in zip(texts, got):
+        number = pattern.fullmatch(t.strip(" ")) is not None
+        # amounts are decimals with 22 integer digits; larger magnitudes are not read
+        in_range = number and abs(Decimal(t.strip(" "))) < Decimal(10) ** 22
+        assert g == in_range, repr(t)
