@@ -115,7 +115,7 @@ def sized_broadcast(dim: DataFrame, max_rows: int) -> DataFrame:
     The count is a job over the (small) dimension; a dimension above the
     limit joins by shuffle instead.
     """
-    if max_rows > 0 and dim.count() <= max_rows:
+    if max_rows > 0 and dim.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(dim)
     return dim
 
@@ -127,6 +127,7 @@ class PreparedSales:
     operations: DataFrame
     geo: DataFrame
     budgets: DataFrame
+    raw: DataFrame
     scope: tuple[str, ...] = ()
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS
     _cache: dict = field(default_factory=dict, repr=False)
@@ -136,29 +137,51 @@ class PreparedSales:
         return [*self.scope, "seller_key"]
 
     # -- summaries -------------------------------------------------------
+    # Both summaries aggregate by the raw seller spelling first and key the
+    # (few) aggregated rows afterwards, so the white-space and case rules run
+    # once per spelling and group instead of once per transaction.
+    def _by_spelling(self, extra: list, aggs: list) -> DataFrame:
+        return self.raw.groupBy(*self.scope, "seller", *extra).agg(*aggs).withColumn(
+            "seller_key", seller_key("seller")
+        )
+
     def seller_month(self) -> DataFrame:
         """Revenue, rows and latest timestamp per seller and calendar month."""
         if "seller_month" not in self._cache:
-            self._cache["seller_month"] = self.operations.groupBy(*self.keys, "month_start").agg(
-                F.sum("amount").alias("revenue"),
-                F.count(F.lit(1)).alias("rows"),
-                F.max("op_ts").alias("max_op_ts"),
+            pre = self._by_spelling(
+                [month_start("op_ts").alias("month_start")],
+                [
+                    F.sum(revenue_amount("revenue")).alias("revenue"),
+                    F.count(F.lit(1)).alias("rows"),
+                    F.max("op_ts").alias("max_op_ts"),
+                ],
+            )
+            self._cache["seller_month"] = pre.groupBy(*self.keys, "month_start").agg(
+                F.sum("revenue").alias("revenue"),
+                F.sum("rows").alias("rows"),
+                F.max("max_op_ts").alias("max_op_ts"),
             )
         return self._cache["seller_month"]
 
     def seller_customer(self) -> DataFrame:
         """Per seller and non-null customer: revenue, purchases, first and last purchase."""
         if "seller_customer" not in self._cache:
-            self._cache["seller_customer"] = (
-                self.operations.where(F.col("customer_no").isNotNull())
-                .groupBy(*self.keys, "customer_no")
-                .agg(
-                    F.sum("amount").alias("customer_revenue"),
+            pre = self._by_spelling(
+                ["customer_no"],
+                [
+                    F.sum(revenue_amount("revenue")).alias("customer_revenue"),
                     F.count("guide").alias("purchases"),
                     F.max("op_ts").alias("last_purchase"),
                     F.min("op_ts").alias("first_purchase"),
                     F.count(F.lit(1)).alias("rows"),
-                )
+                ],
+            ).where(F.col("customer_no").isNotNull())
+            self._cache["seller_customer"] = pre.groupBy(*self.keys, "customer_no").agg(
+                F.sum("customer_revenue").alias("customer_revenue"),
+                F.sum("purchases").alias("purchases"),
+                F.max("last_purchase").alias("last_purchase"),
+                F.min("first_purchase").alias("first_purchase"),
+                F.sum("rows").alias("rows"),
             )
         return self._cache["seller_customer"]
 
@@ -180,19 +203,34 @@ class PreparedSales:
         return self
 
     def unpersist_summaries(self) -> None:
-        for df in self._cache.values():
-            df.unpersist()
+        for name in ("seller_month", "seller_customer"):
+            if name in self._cache:
+                self._cache[name].unpersist()
+
+    # -- dimension joins ----------------------------------------------------
+    def geo_side(self) -> DataFrame:
+        """The location dimension for joins, broadcast when its checked size allows."""
+        if "geo_side" not in self._cache:
+            geo = self.geo.select(*self.keys, "city", "region")
+            self._cache["geo_side"] = sized_broadcast(geo, self.broadcast_rows)
+        return self._cache["geo_side"]
+
+    def budget_side(self) -> DataFrame:
+        """The budget dimension for joins, broadcast when its checked size allows."""
+        if "budget_side" not in self._cache:
+            bud = self.budgets.select(*self.keys, "budget")
+            self._cache["budget_side"] = sized_broadcast(bud, self.broadcast_rows)
+        return self._cache["budget_side"]
 
-    # -- dimension joins at summary grain ----------------------------------
     def with_location(self, df: DataFrame) -> DataFrame:
-        return df.join(self.geo.select(*self.keys, "city", "region"), self.keys, "left")
+        return df.join(self.geo_side(), self.keys, "left")
 
     def located(self, df: DataFrame) -> DataFrame:
         """Rows whose seller has a location with both region and city."""
         return self.with_location(df).where(F.col("region").isNotNull() & F.col("city").isNotNull())
 
     def with_budget(self, df: DataFrame) -> DataFrame:
-        return df.join(self.budgets.select(*self.keys, "budget"), self.keys, "left")
+        return df.join(self.budget_side(), self.keys, "left")
 
     def scoped(self, df: DataFrame, other: DataFrame) -> DataFrame:
         """Attach a per-scope value (one row per scope, e.g. ``as_of``).
@@ -219,6 +257,7 @@ def prepare_sales(
         )
     return PreparedSales(
         operations=keyed_operations(inputs.operations),
+        raw=inputs.operations,
         geo=dedupe_sites(inputs.sites, scope),
         budgets=dedupe_budgets(inputs.budgets, scope),
         scope=tuple(scope),
@@ -233,8 +272,7 @@ def enriched_base(p: PreparedSales) -> DataFrame:
     month, quarter, seller key, city, region and budget.  Dimensions are
     broadcast when their checked size allows, so the facts are not shuffled.
     """
-    geo = sized_broadcast(p.geo.select(*p.keys, "city", "region"), p.broadcast_rows)
-    bud = sized_broadcast(p.budgets.select(*p.keys, "budget"), p.broadcast_rows)
+    geo, bud = p.geo_side(), p.budget_side()
     ops = p.operations
     original = [c for c in ops.columns if c not in ("seller_key", "amount", "month_start")]
     joined = ops.join(geo, p.keys, "left").join(bud, p.keys, "left")

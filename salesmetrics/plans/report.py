@@ -9,6 +9,7 @@ grain, partitioned by month so later reads can prune months.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,28 +78,43 @@ def _path(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
 
 
-def write_report(spark: SparkSession, p: PreparedSales, out_dir: str) -> DataFrame:
+def write_report(spark: SparkSession, p: PreparedSales, out_dir: str, concurrency: int = 4) -> DataFrame:
     """Write every table to ``out_dir/<table>`` (replacing earlier output), then the manifest.
 
-    Fails before writing anything when the base is empty.  Returns the
-    manifest as read back from ``out_dir/_manifest``.
+    Fails before writing anything when the base is empty.  The base is
+    written first; the eleven summary tables, which only read the two
+    persisted summaries, are small independent jobs submitted ``concurrency``
+    at a time so the cluster is not idle between them.  Returns the manifest
+    as read back from ``out_dir/_manifest``.
     """
     if p.operations.isEmpty():
         raise EmptyBaseError("The base has no rows; no report is written.")
+    tables = report_tables(p)
+
+    def write(position: int, name: str) -> tuple[int, str, int]:
+        df = tables[name]
+        path = _path(out_dir, name)
+        if name == "merged_base":
+            df.write.mode("overwrite").partitionBy("month").parquet(path)
+        else:
+            order = report_order(name)
+            (df.orderBy(*order) if order else df).write.mode("overwrite").parquet(path)
+        return position, name, spark.read.schema(df.schema).parquet(path).count()
+
+    names = list(tables)
     p.persist_summaries()
     try:
-        counts = []
-        for position, (name, df) in enumerate(report_tables(p).items(), start=1):
-            path = _path(out_dir, name)
-            if name == "merged_base":
-                df.write.mode("overwrite").partitionBy("month").parquet(path)
-            else:
-                order = report_order(name)
-                (df.orderBy(*order) if order else df).write.mode("overwrite").parquet(path)
-            counts.append((position, name, spark.read.schema(df.schema).parquet(path).count()))
+        with ThreadPoolExecutor(max_workers=max(2, concurrency)) as pool:
+            base = pool.submit(write, 1, names[0])
+            # materialize both summaries once, so concurrent tables read them instead of recomputing
+            ready = [pool.submit(s.count) for s in (p.seller_month(), p.seller_customer())]
+            for f in ready:
+                f.result()
+            futures = [pool.submit(write, i, n) for i, n in enumerate(names[1:], start=2)]
+            counts = [base.result()] + [f.result() for f in futures]
     finally:
         p.unpersist_summaries()
-    manifest = spark.createDataFrame(counts, MANIFEST_SCHEMA)
+    manifest = spark.createDataFrame(sorted(counts), MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").parquet(_path(out_dir, "_manifest"))
     return spark.read.schema(MANIFEST_SCHEMA).parquet(_path(out_dir, "_manifest"))
 

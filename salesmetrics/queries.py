@@ -28,8 +28,6 @@ from salesmetrics.operators.base import (
     dedupe_sites,
     enriched_base,
     prepare_sales,
-    sized_broadcast,
-    DEFAULT_BROADCAST_ROWS,
 )
 from salesmetrics.plans import export, per_file, report
 from salesmetrics.session import work_dir
@@ -107,8 +105,7 @@ def merged_base(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_geo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its seller's location (left join)."""
     p = _prepared(spark, data_dir)
-    geo = sized_broadcast(p.geo.select("seller_key", "city", "region"), DEFAULT_BROADCAST_ROWS)
-    return p.operations.join(geo, "seller_key", "left").select(
+    return p.operations.join(p.geo_side(), "seller_key", "left").select(
         "file_name", "row_num", "loaded_at", "seller", "seller_key", "city", "region"
     )
 
@@ -116,8 +113,7 @@ def enrich_geo(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its seller's annual budget (left join)."""
     p = _prepared(spark, data_dir)
-    bud = sized_broadcast(p.budgets.select("seller_key", "budget"), DEFAULT_BROADCAST_ROWS)
-    return p.operations.join(bud, "seller_key", "left").select(
+    return p.operations.join(p.budget_side(), "seller_key", "left").select(
         "file_name", "row_num", "loaded_at", "seller", "seller_key",
         F.col("budget").cast("double").alias("budget"),
     )
