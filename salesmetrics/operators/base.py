@@ -26,6 +26,7 @@ uploaded file in the same job.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -193,8 +194,11 @@ class PreparedSales:
         )
 
     def as_of(self) -> DataFrame:
-        """Latest timestamp of the whole base per scope, taken before any filter."""
-        return self.seller_month().groupBy(*self.scope).agg(F.max("max_op_ts").alias("as_of"))
+        """Latest timestamp of the whole base per scope, taken before any filter.
+
+        Read from the timestamp column alone, so it costs a one-column scan.
+        """
+        return self.raw.groupBy(*self.scope).agg(F.max("op_ts").alias("as_of"))
 
     def persist_summaries(self) -> "PreparedSales":
         """Keep both summaries for reuse by the tables of one report."""
@@ -202,6 +206,21 @@ class PreparedSales:
         self.seller_customer().persist()
         return self
 
+    def checkpoint_summaries(self, names: Sequence[str] = ("seller_month", "seller_customer")) -> "PreparedSales":
+        """Save summaries to the session's checkpoint folder and read them from there.
+
+        Use it when a plan reads a summary more than once.  It cuts the lineage
+        back to the transactions: the facts are scanned once, and a lost
+        executor costs a re-read of the saved summary, not a re-scan.
+        """
+        summaries = {"seller_month": self.seller_month, "seller_customer": self.seller_customer}
+        builds = {name: summaries[name]() for name in names}
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            saved = {name: pool.submit(df.checkpoint, True) for name, df in builds.items()}
+            for name, future in saved.items():
+                self._cache[name] = future.result()
+        return self
+
     def unpersist_summaries(self) -> None:
         for name in ("seller_month", "seller_customer"):
             if name in self._cache:

@@ -115,7 +115,8 @@ def reactivation_by_month_end(
         F.sum("amount").alias("rev"), F.max("op_ts").alias("last")
     )
     pair_keys = [*p.keys, "customer_no"]
-    grid = month_grid(p.seller_month(), pair_keys, list(p.scope), pair_month)
+    firsts = p.seller_customer().select(*pair_keys, F.trunc(F.to_date("first_purchase"), "month").alias("month_start"))
+    grid = month_grid(p.seller_month(), pair_keys, list(p.scope), firsts)
     filled = grid.join(pair_month, [*pair_keys, "month_start"], "left")
     w = Window.partitionBy(*pair_keys).orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
     run = filled.select(

@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from salesmetrics.operators import concentration, projection, reactivation, revenue
 from salesmetrics.operators.base import PreparedSales, enriched_base
+from salesmetrics.session import checkpoint_root
 
 # The report tables in their fixed order.
 REPORT_TABLES: list[tuple[str, Callable[[PreparedSales], DataFrame]]] = [
@@ -81,11 +82,11 @@ def _path(root: str, name: str) -> str:
 def write_report(spark: SparkSession, p: PreparedSales, out_dir: str, concurrency: int = 4) -> DataFrame:
     """Write every table to ``out_dir/<table>`` (replacing earlier output), then the manifest.
 
-    Fails before writing anything when the base is empty.  The base is
-    written first; the eleven summary tables, which only read the two
-    persisted summaries, are small independent jobs submitted ``concurrency``
-    at a time so the cluster is not idle between them.  Returns the manifest
-    as read back from ``out_dir/_manifest``.
+    Fails before writing anything when the base is empty.  While the base is
+    written, the two summaries are saved to the checkpoint folder; the eleven
+    summary tables read only those and are small independent jobs, submitted
+    ``concurrency`` at a time so the cluster is not idle between them.
+    Returns the manifest as read back from ``out_dir/_manifest``.
     """
     if p.operations.isEmpty():
         raise EmptyBaseError("The base has no rows; no report is written.")
@@ -102,18 +103,14 @@ def write_report(spark: SparkSession, p: PreparedSales, out_dir: str, concurrenc
         return position, name, spark.read.schema(df.schema).parquet(path).count()
 
     names = list(tables)
-    p.persist_summaries()
-    try:
-        with ThreadPoolExecutor(max_workers=max(2, concurrency)) as pool:
-            base = pool.submit(write, 1, names[0])
-            # materialize both summaries once, so concurrent tables read them instead of recomputing
-            ready = [pool.submit(s.count) for s in (p.seller_month(), p.seller_customer())]
-            for f in ready:
-                f.result()
-            futures = [pool.submit(write, i, n) for i, n in enumerate(names[1:], start=2)]
-            counts = [base.result()] + [f.result() for f in futures]
-    finally:
-        p.unpersist_summaries()
+    checkpoint_root(spark)
+    with ThreadPoolExecutor(max_workers=max(2, concurrency)) as pool:
+        base = pool.submit(write, 1, names[0])
+        # save both summaries once; every summary table then reads the saved copy
+        p.checkpoint_summaries()
+        tables.update(report_tables(p))
+        futures = [pool.submit(write, i, n) for i, n in enumerate(names[1:], start=2)]
+        counts = [base.result()] + [f.result() for f in futures]
     manifest = spark.createDataFrame(sorted(counts), MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").parquet(_path(out_dir, "_manifest"))
     return spark.read.schema(MANIFEST_SCHEMA).parquet(_path(out_dir, "_manifest"))

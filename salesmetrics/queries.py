@@ -30,7 +30,7 @@ from salesmetrics.operators.base import (
     prepare_sales,
 )
 from salesmetrics.plans import export, per_file, report
-from salesmetrics.session import work_dir
+from salesmetrics.session import checkpoint_root, work_dir
 from salesmetrics.sources import workbooks
 from salesmetrics.sources.tables import (
     REQUIRED_COLUMNS,
@@ -40,8 +40,13 @@ from salesmetrics.sources.tables import (
 )
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> PreparedSales:
-    return prepare_sales(read_inputs(spark, data_dir))
+def _prepared(spark: SparkSession, data_dir: str, *saved: str) -> PreparedSales:
+    """Prepared inputs; the ``saved`` summaries are checkpointed because the job reads them twice or more."""
+    p = prepare_sales(read_inputs(spark, data_dir))
+    if saved:
+        checkpoint_root(spark)
+        p.checkpoint_summaries(saved)
+    return p
 
 
 def _operations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +142,7 @@ def monthly_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.monthly_all_levels(_prepared(spark, data_dir))
+    return revenue.monthly_all_levels(_prepared(spark, data_dir, "seller_month"))
 
 
 def quarterly_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +171,7 @@ def budget_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compliance_by_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    return projection.compliance_by_month_end(_prepared(spark, data_dir))
+    return projection.compliance_by_month_end(_prepared(spark, data_dir, "seller_month"))
 
 
 def seller_trend_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +192,7 @@ def customer_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return concentration.customer_rank(_prepared(spark, data_dir))
+    return concentration.customer_rank(_prepared(spark, data_dir, "seller_customer"))
 
 
 def top_customers_per_seller(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +200,7 @@ def top_customers_per_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return concentration.top_customer_revenue(_prepared(spark, data_dir))
+    return concentration.top_customer_revenue(_prepared(spark, data_dir, "seller_customer"))
 
 
 def portfolio_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,15 +212,15 @@ def seller_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concentration_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return concentration.concentration_risk(_prepared(spark, data_dir))
+    return concentration.concentration_risk(_prepared(spark, data_dir, "seller_customer"))
 
 
 def seller_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return concentration.seller_portfolio(_prepared(spark, data_dir))
+    return concentration.seller_portfolio(_prepared(spark, data_dir, "seller_customer"))
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecard.seller_scorecard(_prepared(spark, data_dir))
+    return scorecard.seller_scorecard(_prepared(spark, data_dir, "seller_month", "seller_customer"))
 
 
 # -- customers -----------------------------------------------------------------------
@@ -228,15 +233,15 @@ def customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_value_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reactivation.high_value_customers(_prepared(spark, data_dir))
+    return reactivation.high_value_customers(_prepared(spark, data_dir, "seller_customer"))
 
 
 def reactivate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reactivation.reactivate_customers(_prepared(spark, data_dir))
+    return reactivation.reactivate_customers(_prepared(spark, data_dir, "seller_customer"))
 
 
 def reactivation_by_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reactivation.reactivation_by_month_end(_prepared(spark, data_dir))
+    return reactivation.reactivation_by_month_end(_prepared(spark, data_dir, "seller_month"))
 
 
 def customer_multi_seller(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +264,7 @@ def approx_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- audits ----------------------------------------------------------------------------
 def run_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = read_inputs(spark, data_dir)
-    return quality.run_stats(inputs, prepare_sales(inputs))
+    return quality.run_stats(inputs, prepare_sales(inputs).checkpoint_summaries())
 
 
 def unmatched_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,7 +310,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.seller_month_gaps(_prepared(spark, data_dir))
+    return quality.seller_month_gaps(_prepared(spark, data_dir, "seller_month"))
 
 
 def amount_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
