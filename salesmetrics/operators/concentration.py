@@ -161,3 +161,30 @@ def seller_hhi(p: PreparedSales) -> DataFrame:
 
 def concentration_risk(p: PreparedSales, top_n: int = DEFAULT_TOP_N, risk_pct: float = DEFAULT_RISK_PCT) -> DataFrame:
     return portfolio_table(p, top_n, risk_pct).select(*p.keys, "pct_top5", "risk")
+
+
+def region_concentration(p: PreparedSales) -> DataFrame:
+    """How much each region depends on a few sellers.
+
+    Over located sellers: the region's revenue, seller count, the
+    Herfindahl-Hirschman index of seller shares (0 when the region's revenue
+    is 0) and the largest seller with its share (ties to the lower key).
+    """
+    s = p.located(p.seller_totals()).select(*p.keys, "region", F.col("accumulated_revenue").alias("rev"))
+    g = s.groupBy(*p.scope, "region").agg(
+        F.count(F.lit(1)).alias("sellers"),
+        F.sum("rev").alias("total"),
+        F.sum(F.col("rev") * F.col("rev")).alias("sum_sq"),
+        # the largest revenue first, ties to the lower key
+        F.min(F.struct((-F.col("rev")).alias("neg"), "seller_key", "rev")).alias("_top"),
+    )
+    t = F.col("total").cast("double")
+    return g.select(
+        *p.scope,
+        "region",
+        "sellers",
+        t.alias("region_revenue"),
+        F.when(t == 0, F.lit(0.0)).otherwise(F.col("sum_sq").cast("double") / (t * t)).alias("hhi"),
+        F.col("_top.seller_key").alias("top_seller_key"),
+        guarded_ratio(F.col("_top.rev"), t).alias("top_seller_share"),
+    )

@@ -438,6 +438,24 @@ SELECT file_name, row_num, op_ts, seller, CAST(amount AS DOUBLE) AS revenue, cus
        loaded_at, notes, month, quarter, seller_key, city, region, CAST(budget AS DOUBLE) AS budget
 FROM base"""
 
+SELLER_MONTHLY_GROWTH_SQL = PREFIX + f"""
+, m AS (SELECT month, seller_key, region, city, sum(amount) AS r FROM located GROUP BY ALL)
+SELECT month, seller_key, region, city, CAST(r AS DOUBLE) AS monthly_revenue,
+       ({_div('r', 'lag(r) OVER (PARTITION BY seller_key ORDER BY month)')} - 1) * 100 AS growth_pct
+FROM m"""
+
+REGION_CONCENTRATION_SQL = PREFIX + """
+, r AS (
+  SELECT region, count(*) AS sellers, sum(acc) AS total,
+         sum(power(CAST(acc AS DOUBLE), 2)) AS sq,
+         arg_min(seller_key, (-acc, seller_key)) AS top_seller_key, max(acc) AS top_rev
+  FROM totals GROUP BY region
+)
+SELECT region, sellers, CAST(total AS DOUBLE) AS region_revenue,
+       CASE WHEN total = 0 THEN 0 ELSE sq / power(CAST(total AS DOUBLE), 2) END AS hhi,
+       top_seller_key, CASE WHEN total <> 0 THEN CAST(top_rev AS DOUBLE) / CAST(total AS DOUBLE) END AS top_seller_share
+FROM r"""
+
 
 def _collect() -> dict[str, str]:
     out = {}

@@ -148,3 +148,23 @@ def quarterly_seller(p: PreparedSales) -> DataFrame:
         _dbl("r", "quarterly_revenue"),
         "growth_pct",
     )
+
+
+def seller_monthly_growth(p: PreparedSales) -> DataFrame:
+    """Revenue per month and located seller with growth over the seller's previous month with rows.
+
+    The same rules as quarterly growth: months without rows are skipped, the
+    first month has no growth, and a zero previous month gives +/-infinity
+    or null.
+    """
+    src = p.located(p.seller_month())
+    w = Window.partitionBy(*p.keys).orderBy("month_start")
+    return src.select(
+        *p.scope,
+        month_label("month_start").alias("month"),
+        "seller_key",
+        "region",
+        "city",
+        _dbl("revenue", "monthly_revenue"),
+        growth_pct(F.col("revenue"), F.lag("revenue").over(w)).alias("growth_pct"),
+    )

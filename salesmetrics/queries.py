@@ -145,6 +145,11 @@ def monthly_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_all_levels(_prepared(spark, data_dir, "seller_month"))
 
 
+def seller_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per located seller with growth over its previous month with rows."""
+    return revenue.seller_monthly_growth(_prepared(spark, data_dir))
+
+
 def quarterly_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.quarterly_total(_prepared(spark, data_dir))
 
@@ -219,6 +224,11 @@ def seller_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return concentration.seller_portfolio(_prepared(spark, data_dir, "seller_customer"))
 
 
+def region_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seller concentration within each region: revenue, sellers, HHI, largest seller and share."""
+    return concentration.region_concentration(_prepared(spark, data_dir))
+
+
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.seller_scorecard(_prepared(spark, data_dir, "seller_month", "seller_customer"))
 
