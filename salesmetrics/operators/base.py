@@ -42,6 +42,7 @@ from salesmetrics.functions import (
     seller_key,
     site_key,
 )
+from salesmetrics.session import saved
 from salesmetrics.sources.tables import SalesInputs
 
 # Largest dimension (rows after deduplication) that is broadcast to the facts.
@@ -207,7 +208,7 @@ class PreparedSales:
         return self
 
     def checkpoint_summaries(self, names: Sequence[str] = ("seller_month", "seller_customer")) -> "PreparedSales":
-        """Save summaries to the session's checkpoint folder and read them from there.
+        """Save summaries as tables under the session's checkpoint folder and read them from there.
 
         Use it when a plan reads a summary more than once.  It cuts the lineage
         back to the transactions: the facts are scanned once, and a lost
@@ -216,8 +217,8 @@ class PreparedSales:
         summaries = {"seller_month": self.seller_month, "seller_customer": self.seller_customer}
         builds = {name: summaries[name]() for name in names}
         with ThreadPoolExecutor(max_workers=2) as pool:
-            saved = {name: pool.submit(df.checkpoint, True) for name, df in builds.items()}
-            for name, future in saved.items():
+            done = {name: pool.submit(saved, df, name) for name, df in builds.items()}
+            for name, future in done.items():
                 self._cache[name] = future.result()
         return self
 

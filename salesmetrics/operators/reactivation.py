@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmetrics.functions import month_label
+from salesmetrics.functions import month_label, month_start, revenue_amount, seller_key
 from salesmetrics.operators.base import PreparedSales
 from salesmetrics.operators.projection import month_grid
 from salesmetrics.operators.ranking import quantile_flags, rank_within
+from salesmetrics.session import saved
 
 DEFAULT_VALUE_QUANTILE = 0.8
 DEFAULT_DORMANT_DAYS = 30
@@ -108,22 +109,32 @@ def reactivation_by_month_end(
     Each seller-customer pair is carried through every month of the base from
     its first purchase on, with revenue and last purchase up to that month.
     The quantile is then judged per (month, seller), and dormancy against the
-    latest timestamp up to that month.
+    latest timestamp up to that month.  The running pair x month state is
+    saved to the checkpoint folder (an eager job) because the ranking reads it
+    twice.
     """
-    ops = p.operations.where(F.col("customer_no").isNotNull())
-    pair_month = ops.groupBy(*p.keys, "customer_no", "month_start").agg(
-        F.sum("amount").alias("rev"), F.max("op_ts").alias("last")
-    )
+    spelled = p.raw.where(F.col("customer_no").isNotNull()).groupBy(
+        *p.scope, "seller", "customer_no", month_start("op_ts").alias("month_start")
+    ).agg(F.sum(revenue_amount("revenue")).alias("rev"), F.max("op_ts").alias("last"))
     pair_keys = [*p.keys, "customer_no"]
+    pair_month = (
+        spelled.withColumn("seller_key", seller_key("seller"))
+        .groupBy(*pair_keys, "month_start")
+        .agg(F.sum("rev").alias("rev"), F.max("last").alias("last"))
+    )
     firsts = p.seller_customer().select(*pair_keys, F.trunc(F.to_date("first_purchase"), "month").alias("month_start"))
     grid = month_grid(p.seller_month(), pair_keys, list(p.scope), firsts)
     filled = grid.join(pair_month, [*pair_keys, "month_start"], "left")
     w = Window.partitionBy(*pair_keys).orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
-    run = filled.select(
-        *pair_keys,
-        "month_start",
-        F.sum("rev").over(w).alias("customer_revenue"),
-        F.max("last").over(w).alias("last_purchase"),
+    # The running state is read twice by the ranking; saving it cuts the lineage to the facts.
+    run = saved(
+        filled.select(
+            *pair_keys,
+            "month_start",
+            F.sum("rev").over(w).alias("customer_revenue"),
+            F.max("last").over(w).alias("last_purchase"),
+        ),
+        "pair_month_state",
     )
     # Latest timestamp up to each month: a running max over the months of each scope.
     mw = (Window.partitionBy(*p.scope) if p.scope else Window).orderBy("month_start").rowsBetween(

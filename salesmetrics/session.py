@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -60,3 +60,14 @@ def _join(root: str, *parts: str) -> str:
     if "://" in root or root.startswith("file:"):
         return "/".join([root.rstrip("/"), *parts])
     return os.path.join(root, *parts)
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as a table in a new folder under the checkpoint folder and read it back.
+
+    This cuts the lineage: later reads, and recovery after a lost executor,
+    start from the saved table, not from the inputs that built it.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
