@@ -405,6 +405,14 @@ def workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(books.schema).parquet(path)
 
 
+def region_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One workbook per region, a sheet per seller, written as a binary table and read back."""
+    books = export.region_workbooks(_prepared(spark, data_dir))
+    path = work_dir(spark, "region_workbook_export")
+    books.write.mode("overwrite").parquet(path)
+    return spark.read.schema(books.schema).parquet(path)
+
+
 def report_sheet_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique sheet names for a one-workbook-per-region export, one sheet per seller."""
     return export.region_sheet_names(_prepared(spark, data_dir))

@@ -53,3 +53,20 @@ def test_region_sheet_names_match_brute_force(spark, sf001):
     for region in by_region:
         names = [v for (g, _), v in got.items() if g == region]
         assert len(names) == len(set(names)) and all(len(n) <= 31 for n in names)
+
+
+def test_region_workbooks_round_trip(spark, sf0001):
+    p = prepare_sales(read_inputs(spark, sf0001))
+    books = export.region_workbooks(p).collect()
+    names = {(r["region"], r["sheet_name"]): r["seller_key"] for r in export.region_sheet_names(p).collect()}
+    monthly = q.monthly_seller(spark, sf0001).collect()
+    assert books and {b["region"] for b in books} == {r["region"] for r in monthly}
+    for b in books:
+        sheet_names, sheets = read_workbook(b["content"])
+        assert sheet_names == b["sheets"] and len(set(sheet_names)) == len(sheet_names)
+        for name in sheet_names:
+            key = names[(b["region"], name)]
+            got = sorted((c[0].text, float(c[2].text)) for r, c in sheets[name].items() if r > 1)
+            want = sorted((r["month"], r["monthly_revenue"]) for r in monthly if r["seller_key"] == key and r["region"] == b["region"])
+            assert [g[0] for g in got] == [w[0] for w in want]
+            assert [g[1] for g in got] == pytest.approx([w[1] for w in want])
