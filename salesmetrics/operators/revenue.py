@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from salesmetrics.functions import growth_pct, month_label, quarter_label
 from salesmetrics.operators.base import PreparedSales
 
-LEVELS = ("total", "region", "city", "seller")
-
-
 def _located_month(p: PreparedSales) -> DataFrame:
     return p.with_location(p.seller_month())
 

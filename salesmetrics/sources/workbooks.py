@@ -94,7 +94,7 @@ def decode_file(file_name: str, content: bytes) -> list[dict]:
         if missing:
             missing_columns.append(f"{sheet_name}: missing {missing}, available {available}")
         out.append(dict(record="sheet", file_name=file_name, sheet=sheet_name, available=available, missing=missing))
-        date_col = cols[0] if sheet_name == "BD" else None
+        date_col = cols[required.index(DATE_COLUMN)] if sheet_name == "BD" else None
         for row_num in sorted(r for r in sheet if r > 1):
             cells = sheet[row_num]
             rec = dict(record="row", file_name=file_name, sheet=sheet_name, row_num=row_num)
@@ -108,7 +108,8 @@ def decode_file(file_name: str, content: bytes) -> list[dict]:
                     rec["op_ts"] = ts
                     rec["date_valid"] = ts is not None
                     if ts is None and first_bad_date is None:
-                        first_bad_date = f"BD row {row_num}: date {rec['c0']!r} is empty or not a valid date"
+                        text = cells[date_col].text if date_col in cells else None
+                        first_bad_date = f"BD row {row_num}: date {text!r} is empty or not a valid date"
             out.append(rec)
     absent = [s for s in SHEET_COLUMNS if s not in names]
     if absent:

@@ -1,6 +1,5 @@
 """Laws the report must obey whatever the data and its partitioning."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F

@@ -2,12 +2,10 @@
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, spark_pandas
 from test_plans import plan
-from salesmetrics import queries as q
 from salesmetrics.operators.base import enriched_base, prepare_sales
 from salesmetrics.plans import per_file
 from salesmetrics.plans.report import REPORT_TABLES, report_tables, write_report
