@@ -456,6 +456,34 @@ SELECT region, sellers, CAST(total AS DOUBLE) AS region_revenue,
        top_seller_key, CASE WHEN total <> 0 THEN CAST(top_rev AS DOUBLE) / CAST(total AS DOUBLE) END AS top_seller_share
 FROM r"""
 
+CUSTOMER_COHORT_RETENTION_SQL = PREFIX + """
+, act AS (SELECT DISTINCT seller_key, customer_no, month_start FROM base WHERE customer_no IS NOT NULL),
+firsts AS (SELECT seller_key, customer_no, min(month_start) AS cohort_start FROM act GROUP BY ALL),
+c AS (
+  SELECT a.seller_key, f.cohort_start, datediff('month', f.cohort_start, a.month_start) AS months_since,
+         count(*) AS active
+  FROM act a JOIN firsts f USING (seller_key, customer_no) GROUP BY ALL
+)
+SELECT c.seller_key, strftime(c.cohort_start, '%Y-%m') AS cohort, c.months_since, s.active AS cohort_customers,
+       c.active, c.active / s.active AS retention
+FROM c JOIN c s ON s.seller_key = c.seller_key AND s.cohort_start = c.cohort_start AND s.months_since = 0"""
+
+BUDGET_PACING_SQL = PREFIX + f"""
+, m AS (
+  SELECT seller_key, month_start, sum(amount) AS r, any_value(budget) AS budget
+  FROM located GROUP BY seller_key, month_start
+),
+y AS (
+  SELECT seller_key, month_start,
+         CAST(sum(r) OVER (PARTITION BY seller_key, year(month_start) ORDER BY month_start) AS DOUBLE) AS ytd,
+         CAST(budget AS DOUBLE) AS budget
+  FROM m
+)
+SELECT strftime(month_start, '%Y-%m') AS month, seller_key, ytd AS ytd_revenue, budget,
+       budget * month(month_start) / 12.0 AS expected_to_date,
+       {_div('ytd', 'budget * month(month_start) / 12.0')} * 100 AS pct_of_pace
+FROM y"""
+
 
 def _collect() -> dict[str, str]:
     out = {}

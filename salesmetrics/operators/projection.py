@@ -148,3 +148,26 @@ def seller_trend_projection(
     # sum over j = 1..h of intercept + slope * (last_x + j)
     projection = F.col("intercept") * h + F.col("slope") * (F.col("last_x") * h + h * (h + 1) / 2)
     return fit.select(*p.keys, "months", "slope", "intercept", projection.alias("trend_projection"))
+
+
+def budget_pacing(p: PreparedSales) -> DataFrame:
+    """Revenue to date in each calendar year against the annual budget prorated to that month.
+
+    For every month a located seller has rows, ``ytd_revenue`` sums its
+    revenue from January of that year through the month, and
+    ``expected_to_date`` is ``budget * month / 12``.  ``pct_of_pace`` divides
+    the two, unguarded like compliance: a zero budget gives +/-infinity, a
+    missing budget null.
+    """
+    sm = p.with_budget(p.located(p.seller_month()))
+    year = F.year("month_start")
+    w = Window.partitionBy(*p.keys, year).orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+    out = sm.select(
+        *p.scope,
+        month_label("month_start").alias("month"),
+        "seller_key",
+        F.sum("revenue").over(w).cast("double").alias("ytd_revenue"),
+        F.col("budget").cast("double").alias("budget"),
+        (F.col("budget").cast("double") * F.month("month_start") / F.lit(12.0)).alias("expected_to_date"),
+    )
+    return out.withColumn("pct_of_pace", unguarded_ratio("ytd_revenue", "expected_to_date") * 100.0)

@@ -181,3 +181,41 @@ def customer_multi_seller(p: PreparedSales) -> DataFrame:
         )
         .where(F.col("sellers") >= 2)
     )
+
+
+def customer_cohort_retention(p: PreparedSales) -> DataFrame:
+    """Per seller and first-purchase month, how many of those customers buy k months later.
+
+    A customer's cohort is the month of their first purchase from the seller;
+    ``months_since`` counts calendar months from it, and ``active`` the cohort
+    customers with a purchase in that month.  ``retention`` is
+    ``active / cohort_customers``.  Everything aggregates by (seller, cohort,
+    months since), so no seller's customers gather in one task.
+    """
+    pair_keys = [*p.keys, "customer_no"]
+    spelled = (
+        p.raw.where(F.col("customer_no").isNotNull())
+        .select(*p.scope, "seller", "customer_no", month_start("op_ts").alias("month_start"))
+        .distinct()
+    )
+    active = spelled.withColumn("seller_key", seller_key("seller")).select(*pair_keys, "month_start").distinct()
+    firsts = p.seller_customer().select(
+        *pair_keys, F.trunc(F.to_date("first_purchase"), "month").alias("cohort_start")
+    )
+    k = F.months_between("month_start", "cohort_start").cast("bigint")
+    counts = (
+        active.join(firsts, pair_keys)
+        .groupBy(*p.keys, "cohort_start", k.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active"))
+    )
+    sizes = counts.where(F.col("months_since") == 0).select(
+        *p.keys, "cohort_start", F.col("active").alias("cohort_customers")
+    )
+    return counts.join(sizes, [*p.keys, "cohort_start"]).select(
+        *p.keys,
+        month_label("cohort_start").alias("cohort"),
+        "months_since",
+        "cohort_customers",
+        "active",
+        (F.col("active") / F.col("cohort_customers")).alias("retention"),
+    )

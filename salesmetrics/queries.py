@@ -195,6 +195,11 @@ def compliance_by_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return projection.compliance_by_month_end(_prepared(spark, data_dir, "seller_month"))
 
 
+def budget_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-to-date revenue of each located seller against its budget prorated to the month."""
+    return projection.budget_pacing(_prepared(spark, data_dir))
+
+
 def seller_trend_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller, an annual projection from a least-squares line through its monthly revenue."""
     return projection.seller_trend_projection(_prepared(spark, data_dir))
@@ -287,6 +292,11 @@ def reactivation_by_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return reactivation.reactivation_by_month_end(_prepared(spark, data_dir, "seller_month"))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller and first-purchase month, the share of those customers buying k months later."""
+    return reactivation.customer_cohort_retention(_prepared(spark, data_dir))
+
+
 def customer_multi_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who buy from two or more sellers, with their revenue across sellers."""
     return reactivation.customer_multi_seller(_prepared(spark, data_dir))
