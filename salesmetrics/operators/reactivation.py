@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesmetrics.functions import month_label, month_start, revenue_amount, seller_key
 from salesmetrics.operators.base import PreparedSales
 from salesmetrics.operators.projection import month_grid
-from salesmetrics.operators.ranking import quantile_flags, rank_within
+from salesmetrics.operators.ranking import quantile_flags, rank_within, reaches_quantile
 from salesmetrics.session import saved
 
 DEFAULT_VALUE_QUANTILE = 0.8
@@ -61,6 +61,11 @@ def high_value_flags(sc: DataFrame, keys: list[str], q: float) -> DataFrame:
     return quantile_flags(ranked, keys, "customer_revenue", q)
 
 
+def high_value_only(sc: DataFrame, keys: list[str], q: float) -> DataFrame:
+    """Seller-customer rows with ``high_value`` alone: no threshold value, no positions."""
+    return rank_within(sc, keys, "customer_revenue").withColumn("high_value", reaches_quantile(q))
+
+
 def high_value_customers(p: PreparedSales, value_quantile: float = DEFAULT_VALUE_QUANTILE) -> DataFrame:
     """Mark customers whose revenue reaches the seller's interpolated quantile."""
     flagged = high_value_flags(p.seller_customer(), p.keys, value_quantile)
@@ -79,7 +84,7 @@ def reactivate_customers(
     dormant_days: int = DEFAULT_DORMANT_DAYS,
 ) -> DataFrame:
     """High-value customers who have not bought from that seller for ``dormant_days`` or more."""
-    flagged = high_value_flags(p.seller_customer(), p.keys, value_quantile)
+    flagged = high_value_only(p.seller_customer(), p.keys, value_quantile)
     days = whole_days(F.col("last_purchase"), F.col("as_of"))
     listed = (
         p.scoped(flagged, p.as_of())
@@ -147,12 +152,7 @@ def reactivation_by_month_end(
         .select(*p.scope, "month_start", F.max("m").over(mw).alias("as_of"))
     )
     month_keys = [*p.scope, "month_start", "seller_key"]
-    flagged = quantile_flags(
-        rank_within(run, month_keys, "customer_revenue", "customer_no"),
-        month_keys,
-        "customer_revenue",
-        value_quantile,
-    )
+    flagged = high_value_only(run, month_keys, value_quantile)
     days = whole_days(F.col("last_purchase"), F.col("as_of"))
     return (
         flagged.join(as_of if p.scope else F.broadcast(as_of), [*p.scope, "month_start"])

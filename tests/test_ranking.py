@@ -59,3 +59,12 @@ def test_hot_group_is_split_across_slices(spark):
     sizes = [r["count"] for r in slices.groupBy("s").count().collect()]
     assert len(sizes) >= 4 and max(sizes) < 0.8 * 3000
     assert ranking.DEFAULT_SLICES == 16
+
+
+def test_greater_counts_without_positions(spark):
+    rows = _data(seed=11)
+    df = spark.createDataFrame(rows, "g string, c bigint, v decimal(30,8)").repartition(5)
+    with_pos = {(r["g"], r["c"]): r["greater_rows"] for r in rank_within(df, ["g"], "v", "c").collect()}
+    bare = rank_within(df, ["g"], "v")
+    assert "position" not in bare.columns
+    assert {(r["g"], r["c"]): r["greater_rows"] for r in bare.collect()} == with_pos
