@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from salesmetrics.operators.base import prepare_sales
 from salesmetrics.plans.report import REPORT_TABLES, report_tables
+from salesmetrics.session import saved
 from salesmetrics.sources import workbooks
 from salesmetrics.sources.tables import SalesInputs
 
@@ -29,25 +30,28 @@ def workbook_inputs(records: DataFrame) -> SalesInputs:
 
 
 def write_per_file_reports(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
-    """Write each accepted file's twelve tables and the quarantine; return row counts per file and table."""
+    """Write each accepted file's twelve tables and the quarantine; return row counts per file and table.
+
+    The decoded records and both summaries are saved under the checkpoint
+    folder first, so each file is decoded once and the twelve tables read
+    the saved summaries.
+    """
     root = out_dir.rstrip("/")
+    # decode every file once: the rejects, the three sheets and the file list all read these records
+    records = saved(records, "workbook_records")
     workbooks.rejects(records).write.mode("overwrite").parquet(f"{root}/_rejects")
-    p = prepare_sales(workbook_inputs(records), scope=SCOPE)
-    p.persist_summaries()
+    p = prepare_sales(workbook_inputs(records), scope=SCOPE).checkpoint_summaries()
     counts = None
-    try:
-        for name, df in report_tables(p).items():
-            path = f"{root}/{name}"
-            df.write.mode("overwrite").partitionBy(*SCOPE).parquet(path)
-            c = (
-                spark.read.schema(df.schema).parquet(path)
-                .groupBy(*SCOPE)
-                .agg(F.count(F.lit(1)).alias("row_count"))
-                .withColumn("table_name", F.lit(name))
-            )
-            counts = c if counts is None else counts.unionByName(c)
-    finally:
-        p.unpersist_summaries()
+    for name, df in report_tables(p).items():
+        path = f"{root}/{name}"
+        df.write.mode("overwrite").partitionBy(*SCOPE).parquet(path)
+        c = (
+            spark.read.schema(df.schema).parquet(path)
+            .groupBy(*SCOPE)
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .withColumn("table_name", F.lit(name))
+        )
+        counts = c if counts is None else counts.unionByName(c)
     accepted = records.where((F.col("record") == "file") & F.col("accepted")).select(*SCOPE)
     names = F.array(*[F.lit(n) for n, _ in REPORT_TABLES])
     grid = accepted.select(*SCOPE, F.explode(names).alias("table_name"))
