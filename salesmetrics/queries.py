@@ -464,7 +464,7 @@ def workbook_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One workbook per seller, written as a binary table and read back."""
-    books = export.seller_workbooks(_prepared(spark, data_dir))
+    books = export.seller_workbooks(_prepared(spark, data_dir, "seller_month", "seller_customer"))
     path = work_dir(spark, "workbook_export")
     books.write.mode("overwrite").parquet(path)
     return spark.read.schema(books.schema).parquet(path)
@@ -472,7 +472,7 @@ def workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One workbook per region, a sheet per seller, written as a binary table and read back."""
-    books = export.region_workbooks(_prepared(spark, data_dir))
+    books = export.region_workbooks(_prepared(spark, data_dir, "seller_month"))
     path = work_dir(spark, "region_workbook_export")
     books.write.mode("overwrite").parquet(path)
     return spark.read.schema(books.schema).parquet(path)
