@@ -29,7 +29,7 @@ def workbook_inputs(records: DataFrame) -> SalesInputs:
     return SalesInputs(operations=ops, sites=sites, budgets=budgets)
 
 
-def write_per_file_reports(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
+def write_per_file_reports(spark: SparkSession, records: DataFrame, out_dir: str, replace: bool = False) -> DataFrame:
     """Write each accepted file's twelve tables and the quarantine; return row counts per file and table.
 
     The decoded records and both summaries are saved under the checkpoint
@@ -39,12 +39,13 @@ def write_per_file_reports(spark: SparkSession, records: DataFrame, out_dir: str
     root = out_dir.rstrip("/")
     # decode every file once: the rejects, the three sheets and the file list all read these records
     records = saved(records, "workbook_records")
-    workbooks.rejects(records).write.mode("overwrite").parquet(f"{root}/_rejects")
+    mode = "overwrite" if replace else "errorifexists"
+    workbooks.rejects(records).write.mode(mode).parquet(f"{root}/_rejects")
     p = prepare_sales(workbook_inputs(records), scope=SCOPE).checkpoint_summaries()
     counts = None
     for name, df in report_tables(p).items():
         path = f"{root}/{name}"
-        df.write.mode("overwrite").partitionBy(*SCOPE).parquet(path)
+        df.write.mode(mode).partitionBy(*SCOPE).parquet(path)
         c = (
             spark.read.schema(df.schema).parquet(path)
             .groupBy(*SCOPE)

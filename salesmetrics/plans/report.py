@@ -79,8 +79,13 @@ def _path(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
 
 
-def write_report(spark: SparkSession, p: PreparedSales, out_dir: str, concurrency: int = 4) -> DataFrame:
-    """Write every table to ``out_dir/<table>`` (replacing earlier output), then the manifest.
+def write_report(
+    spark: SparkSession, p: PreparedSales, out_dir: str, concurrency: int = 4, replace: bool = False
+) -> DataFrame:
+    """Write every table to ``out_dir/<table>``, then the manifest.
+
+    With ``replace`` an earlier report in ``out_dir`` is replaced table by
+    table; without it the run fails rather than touch existing output.
 
     Fails before writing anything when the base is empty.  While the base is
     written, the two summaries are saved to the checkpoint folder; the eleven
@@ -91,15 +96,16 @@ def write_report(spark: SparkSession, p: PreparedSales, out_dir: str, concurrenc
     if p.operations.isEmpty():
         raise EmptyBaseError("The base has no rows; no report is written.")
     tables = report_tables(p)
+    mode = "overwrite" if replace else "errorifexists"
 
     def write(position: int, name: str) -> tuple[int, str, int]:
         df = tables[name]
         path = _path(out_dir, name)
         if name == "merged_base":
-            df.write.mode("overwrite").partitionBy("month").parquet(path)
+            df.write.mode(mode).partitionBy("month").parquet(path)
         else:
             order = report_order(name)
-            (df.orderBy(*order) if order else df).write.mode("overwrite").parquet(path)
+            (df.orderBy(*order) if order else df).write.mode(mode).parquet(path)
         return position, name, spark.read.schema(df.schema).parquet(path).count()
 
     names = list(tables)
@@ -112,12 +118,16 @@ def write_report(spark: SparkSession, p: PreparedSales, out_dir: str, concurrenc
         futures = [pool.submit(write, i, n) for i, n in enumerate(names[1:], start=2)]
         counts = [base.result()] + [f.result() for f in futures]
     manifest = spark.createDataFrame(sorted(counts), MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.mode("overwrite").parquet(_path(out_dir, "_manifest"))
+    manifest.coalesce(1).write.mode(mode).parquet(_path(out_dir, "_manifest"))
     return spark.read.schema(MANIFEST_SCHEMA).parquet(_path(out_dir, "_manifest"))
 
 
-def base_roundtrip(spark: SparkSession, p: PreparedSales, path: str) -> DataFrame:
-    """Write the enriched base partitioned by month, replacing any earlier copy, and read it back."""
+def base_roundtrip(spark: SparkSession, p: PreparedSales, path: str, replace: bool = False) -> DataFrame:
+    """Write the enriched base partitioned by month and read it back.
+
+    With ``replace`` an earlier copy at ``path`` is replaced whole; without
+    it the write fails if ``path`` exists.
+    """
     base = enriched_base(p)
-    base.write.mode("overwrite").partitionBy("month").parquet(path)
+    base.write.mode("overwrite" if replace else "errorifexists").partitionBy("month").parquet(path)
     return spark.read.schema(base.schema).parquet(path).select(*base.columns)

@@ -389,7 +389,7 @@ def amount_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = quality.amount_quarantine(_operations(spark, data_dir))
     path = work_dir(spark, "amount_quarantine")
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -424,7 +424,7 @@ def workbook_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that cannot feed the report, written to a quarantine table and read back."""
     rejected = workbooks.rejects(_workbook_records(spark, data_dir))
     path = work_dir(spark, "workbook_rejects")
-    rejected.write.mode("overwrite").parquet(path)
+    rejected.write.parquet(path)
     return spark.read.schema(rejected.schema).parquet(path)
 
 
@@ -466,7 +466,7 @@ def workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One workbook per seller, written as a binary table and read back."""
     books = export.seller_workbooks(_prepared(spark, data_dir, "seller_month", "seller_customer"))
     path = work_dir(spark, "workbook_export")
-    books.write.mode("overwrite").parquet(path)
+    books.write.parquet(path)
     return spark.read.schema(books.schema).parquet(path)
 
 
@@ -474,7 +474,7 @@ def region_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """One workbook per region, a sheet per seller, written as a binary table and read back."""
     books = export.region_workbooks(_prepared(spark, data_dir, "seller_month"))
     path = work_dir(spark, "region_workbook_export")
-    books.write.mode("overwrite").parquet(path)
+    books.write.parquet(path)
     return spark.read.schema(books.schema).parquet(path)
 
 

@@ -69,5 +69,5 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     start from the saved table, not from the inputs that built it.
     """
     path = work_dir(df.sparkSession, job)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

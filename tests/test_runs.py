@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, spark_pandas
@@ -43,8 +44,10 @@ def test_report_rerun_replaces_output(spark, sf0001):
     p = prepare_sales(read_inputs(spark, sf0001))
     out = work_dir(spark, "rerun_test")
     first = {r["table_name"]: r["row_count"] for r in write_report(spark, p, out).collect()}
-    again = {r["table_name"]: r["row_count"] for r in write_report(spark, prepare_sales(read_inputs(spark, sf0001)), out).collect()}
-    assert first == again
+    with pytest.raises(Exception):
+        write_report(spark, prepare_sales(read_inputs(spark, sf0001)), out)  # existing output is kept
+    again = write_report(spark, prepare_sales(read_inputs(spark, sf0001)), out, replace=True).collect()
+    assert first == {r["table_name"]: r["row_count"] for r in again}
     assert spark.read.parquet(out + "/monthly_total").count() == first["monthly_total"]
 
 
