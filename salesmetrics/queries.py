@@ -30,7 +30,7 @@ from salesmetrics.operators.base import (
     prepare_sales,
 )
 from salesmetrics.plans import export, per_file, report
-from salesmetrics.session import checkpoint_root, work_dir
+from salesmetrics.session import checkpoint_root, saved, work_dir
 from salesmetrics.sources import workbooks
 from salesmetrics.sources.tables import (
     REQUIRED_COLUMNS,
@@ -486,4 +486,5 @@ def report_sheet_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def dormancy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dormancy probability per seller-customer pair from a model fitted on the history."""
     p = _prepared(spark, data_dir)
-    return dormancy.score_pairs(p, dormancy.fit_dormancy(p))
+    days = saved(dormancy.pair_days(p), "pair_days")
+    return dormancy.score_pairs(days, p.keys, dormancy.fit_dormancy(days, p.keys))

@@ -14,10 +14,11 @@ from salesmetrics.sources.xlsx import read_workbook
 
 def test_dormancy_beats_chance_on_held_out_pairs(spark, sf001):
     p = prepare_sales(read_inputs(spark, sf001))
-    fitted = dormancy.fit_dormancy(p)
+    days = dormancy.pair_days(p)
+    fitted = dormancy.fit_dormancy(days, p.keys)
     assert fitted.training_pairs > 500
     assert fitted.holdout_auc > 0.65
-    scored = dormancy.score_pairs(p, fitted)
+    scored = dormancy.score_pairs(days, p.keys, fitted)
     assert scored.count() == p.seller_customer().count()
     assert scored.where((F.col("dormancy_probability") < 0) | (F.col("dormancy_probability") > 1)).count() == 0
 
