@@ -24,10 +24,7 @@ def approx_portfolio_size(p: PreparedSales) -> DataFrame:
     est = p.operations.groupBy(*p.keys).agg(
         F.approx_count_distinct("customer_no", DISTINCT_RSD).alias("approx_customers")
     )
-    located = p.located(p.seller_totals()).select(*p.keys)
-    return located.join(est, p.keys, "left").select(
-        *p.keys, F.coalesce(F.col("approx_customers"), F.lit(0)).cast("double").alias("approx_customers")
-    )
+    return p.located(est).select(*p.keys, F.col("approx_customers").cast("double").alias("approx_customers"))
 
 
 def approx_high_value_threshold(p: PreparedSales, q: float = 0.8) -> DataFrame:

@@ -165,9 +165,13 @@ class PreparedSales:
             )
         return self._cache["seller_month"]
 
-    def seller_customer(self) -> DataFrame:
-        """Per seller and non-null customer: revenue, purchases, first and last purchase."""
-        if "seller_customer" not in self._cache:
+    def customer_grain(self) -> DataFrame:
+        """Per seller and customer, rows without a customer kept as one group of their own.
+
+        Customer figures filter that group out; seller totals, which count
+        rows without a customer, sum all of it, so both come from one scan.
+        """
+        if "customer_grain" not in self._cache:
             pre = self._by_spelling(
                 ["customer_no"],
                 [
@@ -177,15 +181,23 @@ class PreparedSales:
                     F.min("op_ts").alias("first_purchase"),
                     F.count(F.lit(1)).alias("rows"),
                 ],
-            ).where(F.col("customer_no").isNotNull())
-            self._cache["seller_customer"] = pre.groupBy(*self.keys, "customer_no").agg(
+            )
+            self._cache["customer_grain"] = pre.groupBy(*self.keys, "customer_no").agg(
                 F.sum("customer_revenue").alias("customer_revenue"),
                 F.sum("purchases").alias("purchases"),
                 F.max("last_purchase").alias("last_purchase"),
                 F.min("first_purchase").alias("first_purchase"),
                 F.sum("rows").alias("rows"),
             )
-        return self._cache["seller_customer"]
+        return self._cache["customer_grain"]
+
+    def seller_customer(self) -> DataFrame:
+        """Per seller and non-null customer: revenue, purchases, first and last purchase."""
+        return self.customer_grain().where(F.col("customer_no").isNotNull())
+
+    def seller_revenue_totals(self) -> DataFrame:
+        """Revenue per seller over all its rows, customers or not, from the customer grain."""
+        return self.customer_grain().groupBy(*self.keys).agg(F.sum("customer_revenue").alias("accumulated_revenue"))
 
     def seller_totals(self) -> DataFrame:
         """Revenue (customers or not) and distinct months per seller."""
@@ -204,7 +216,7 @@ class PreparedSales:
     def persist_summaries(self) -> "PreparedSales":
         """Keep both summaries for reuse by the tables of one report."""
         self.seller_month().persist()
-        self.seller_customer().persist()
+        self.customer_grain().persist()
         return self
 
     def checkpoint_summaries(self, names: Sequence[str] = ("seller_month", "seller_customer")) -> "PreparedSales":
@@ -214,8 +226,8 @@ class PreparedSales:
         back to the transactions: the facts are scanned once, and a lost
         executor costs a re-read of the saved summary, not a re-scan.
         """
-        summaries = {"seller_month": self.seller_month, "seller_customer": self.seller_customer}
-        builds = {name: summaries[name]() for name in names}
+        summaries = {"seller_month": ("seller_month", self.seller_month), "seller_customer": ("customer_grain", self.customer_grain)}
+        builds = {summaries[name][0]: summaries[name][1]() for name in names}
         with ThreadPoolExecutor(max_workers=2) as pool:
             done = {name: pool.submit(saved, df, name) for name, df in builds.items()}
             for name, future in done.items():
@@ -223,7 +235,7 @@ class PreparedSales:
         return self
 
     def unpersist_summaries(self) -> None:
-        for name in ("seller_month", "seller_customer"):
+        for name in ("seller_month", "customer_grain"):
             if name in self._cache:
                 self._cache[name].unpersist()
 

@@ -27,7 +27,7 @@ DEFAULT_RISK_PCT = 70.0
 
 def seller_revenue(p: PreparedSales) -> DataFrame:
     """Accumulated revenue per located seller, with city and region."""
-    t = p.located(p.seller_totals())
+    t = p.located(p.seller_revenue_totals())
     return t.select(
         *p.scope, "seller_key", "city", "region",
         F.col("accumulated_revenue").cast("double").alias("accumulated_revenue"),
@@ -42,7 +42,7 @@ def seller_customer_revenue(p: PreparedSales) -> DataFrame:
 
 
 def _totals(p: PreparedSales) -> DataFrame:
-    return p.located(p.seller_totals()).select(*p.keys, F.col("accumulated_revenue").alias("total"))
+    return p.located(p.seller_revenue_totals()).select(*p.keys, F.col("accumulated_revenue").alias("total"))
 
 
 def customer_share(p: PreparedSales) -> DataFrame:
@@ -112,7 +112,7 @@ def _hhi(total: str = "total") -> F.Column:
 
 def portfolio_table(p: PreparedSales, top_n: int = DEFAULT_TOP_N, risk_pct: float = DEFAULT_RISK_PCT) -> DataFrame:
     """Every concentration figure per located seller, before final shaping."""
-    t = p.located(p.seller_totals())
+    t = p.located(p.seller_revenue_totals())
     t = t.join(_customer_stats(p), p.keys, "left").join(_top_sum(p, top_n), p.keys, "left")
     top = F.coalesce(F.col("top"), F.lit(0)).cast("double")
     pct = guarded_ratio(top, "accumulated_revenue") * 100.0
@@ -149,7 +149,7 @@ def top_customer_revenue(p: PreparedSales, top_n: int = DEFAULT_TOP_N) -> DataFr
 
 def portfolio_size(p: PreparedSales) -> DataFrame:
     """Exact distinct customers per located seller; null when it has none."""
-    t = p.located(p.seller_totals()).join(_customer_stats(p), p.keys, "left")
+    t = p.located(p.seller_revenue_totals()).join(_customer_stats(p), p.keys, "left")
     return t.select(*p.keys, F.col("unique_customers").cast("bigint").alias("unique_customers"))
 
 
@@ -170,7 +170,7 @@ def region_concentration(p: PreparedSales) -> DataFrame:
     Herfindahl-Hirschman index of seller shares (0 when the region's revenue
     is 0) and the largest seller with its share (ties to the lower key).
     """
-    s = p.located(p.seller_totals()).select(*p.keys, "region", F.col("accumulated_revenue").alias("rev"))
+    s = p.located(p.seller_revenue_totals()).select(*p.keys, "region", F.col("accumulated_revenue").alias("rev"))
     g = s.groupBy(*p.scope, "region").agg(
         F.count(F.lit(1)).alias("sellers"),
         F.sum("rev").alias("total"),
