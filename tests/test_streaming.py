@@ -49,3 +49,20 @@ def test_append_stream_equals_batch_base(spark, landed):
     base = enriched_base(prepare_sales(inputs))
     got = spark.read.schema(base.schema).parquet(f"{root}/base")
     assert diff(spark_pandas(got), spark_pandas(base)) is None
+
+
+def test_refresh_keeps_the_newest_load_of_a_file(spark):
+    from salesmetrics.streaming.file_refresh import apply_loads
+
+    inputs = edge_inputs(spark, partitions=1)
+    one_file = inputs.operations.where(F.col("file_name") == "file_0.xlsx")
+    newer = one_file.withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 5 DAYS")).withColumn(
+        "revenue", F.lit("1")
+    )
+    older = one_file.where(F.col("row_num") < 8)  # an earlier, partial load of the same file
+    table = work_dir(spark, "refresh_test")
+    apply_loads(spark, newer, inputs.sites, inputs.budgets, table, 0)
+    apply_loads(spark, older, inputs.sites, inputs.budgets, table, 1)  # arrives late, must not win
+    got = spark.read.parquet(table)
+    assert got.count() == newer.count()
+    assert {r["revenue"] for r in got.select("revenue").collect()} == {1.0}
