@@ -55,3 +55,9 @@ def test_unpartitioned_growth_window_runs_on_aggregates(spark, sf0001):
     assert single, "the growth window over all quarters gathers aggregated rows"
     for i in single:
         assert "HashAggregate" in lines[i + 1]
+
+
+def test_rank_windows_are_split_by_value_slice(spark, sf0001):
+    lines = plan(q.customer_rank(spark, sf0001), "simple").splitlines()
+    windows = [ln for ln in lines if "Window [" in ln and "row_number()" in ln]
+    assert windows and all("_slice" in ln for ln in windows)
