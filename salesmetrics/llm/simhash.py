@@ -218,7 +218,7 @@ def _compare(cells: np.ndarray, probe: np.ndarray, marks: np.ndarray, max_bits:
         n = partners[row:stop]
         left = np.repeat(np.arange(row, stop), n)
         right = np.arange(len(left)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start[row:stop], n)
-        near = np.bitwise_count(marks[left] ^ marks[right]) <= max_bits
+        near = np.bitwise_count((marks[left] ^ marks[right]).view(np.uint64)) <= max_bits
         a, b = spanning_links(marks[left[near]], marks[right[near]])
         found_a.append(a)
         found_b.append(b)
