@@ -53,7 +53,7 @@ def cut_points(data: bytes) -> np.ndarray:
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """(digest, doc_id, text_hash, start, stop) for every chunk of every text, in bytes of its UTF-8 form."""
+    """(digest, doc_id, text_hash, start, length) for every chunk of every text, in bytes of its UTF-8 form."""
     key = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,16 +65,16 @@ def chunks(docs: DataFrame) -> DataFrame:
                     cuts = cut_points(data)
                     places = cuts.tolist()
                     digests += [xxhash.xxh64_digest(data[x:y]) for x, y in zip(places, places[1:], strict=False)]
-                    borders.append(np.column_stack([cuts[:-1], cuts[1:]]))
+                    borders.append(np.column_stack([cuts[:-1], np.diff(cuts)]))
                     rows.append(np.full(len(cuts) - 1, i))
                 at, border = pa.array(np.concatenate(rows)), np.concatenate(borders).astype(np.int32)
                 yield pa.record_batch([
                     pa.array(np.frombuffer(b"".join(digests), np.int64)), b.column(0).take(at), b.column(1).take(at),
                     pa.array(np.ascontiguousarray(border[:, 0])), pa.array(np.ascontiguousarray(border[:, 1]))],
-                    names=["digest", "doc_id", "text_hash", "start", "stop"])
+                    names=["digest", "doc_id", "text_hash", "start", "length"])
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    return rows.mapInArrow(run, f"digest long, doc_id {key}, text_hash long, start int, stop int")
+    return rows.mapInArrow(run, f"digest long, doc_id {key}, text_hash long, start int, length int")
 
 
 def long_runs(data: bytes, repeats: list[tuple[int, int]], least_words: int) -> list[tuple[int, int]]:
@@ -101,14 +101,14 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
 
     Adds ``removed`` (in place of a column of that name), the (start, stop) bytes of the old text that went. The chunks at both ends of a
     copied passage differ, so one of 50 words shows as a run of 30 to 45: ``least_words`` is the least run.
-    All rows and columns stay. Null and short texts lose nothing. Rows with the same doc_id and text count as one
-    place. A null doc_id comes before all others.
+    All rows and columns stay. Null and short texts lose nothing. Rows with the same doc_id count as one
+    text. One without takes its text's hash instead.
     """
-    place = F.struct("doc_id", "text_hash", "start")
+    place = F.struct(F.coalesce("doc_id", "text_hash"), "start")
     found = chunks(docs)
     owners = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     repeats = found.join(owners, "digest").where(place != F.col("first"))
-    repeats = repeats.groupBy("doc_id", "text_hash").agg(F.array_distinct(F.collect_list(F.struct("start", "stop"))).alias("repeats"))
+    repeats = repeats.groupBy("doc_id", "text_hash").agg(F.array_distinct(F.collect_list(F.struct("start", (F.col("start") + F.col("length")).alias("stop")))).alias("repeats"))
 
     @F.pandas_udf("text string, removed array<struct<start: int, stop: int>>")
     def cut(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
