@@ -34,7 +34,7 @@ from salesmetrics.session import saved, work_dir
 #: Bytes of ids after which a task starts its next shard file.
 SHARD_BYTES = 64_000_000
 #: Encoded words that a worker remembers: the first ones that it meets, which hold the common ones.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
 RECORD = np.dtype([("doc_id", "<i8"), ("null", "u1"), ("start", "<u8"), ("tokens", "<u8")])
 SLOT = np.dtype([("fingerprint", "<u4"), ("record", "<u4"), ("records", "<u4")])
 FOOTER = np.dtype([("id_bytes", "<u8"), ("records", "<u8"), ("slots", "<u8"), ("seeds", "<u8"), ("width", "<u8"), ("magic", "S8")])
@@ -81,7 +81,8 @@ class TextEncoder(dict):
         out = array(self.code)
         for n, piece in enumerate(LETTER_RUN.split(text)):
             if n % 2:
-                out.extend([t.id for t in self.model(piece.encode().decode("latin-1").translate(self.letters))])
+                piece = piece.replace(" ", "Ġ") if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+                out.extend([t.id for t in self.model(piece)])
             elif piece:
                 out.extend(self.other(piece))
         return out.tobytes()
