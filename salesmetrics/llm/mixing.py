@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType
 from salesmetrics.llm.rows import join_rows
 
 #: Slices of the key range by which a source is summed before its cut is looked for.
-SLICES = 1 << 16
+SLICES = 1 << 12
 MAX_EPOCHS = 3
 WEIGHTS = (5.0, 2.0, 1.0)
 WORD = r"[^\x20\x09-\x0D]+"
