@@ -14,6 +14,8 @@ window: it is the sum of squared customer revenues over the squared total.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,8 +86,8 @@ def top_customers(p: PreparedSales, top_n: int = DEFAULT_TOP_N) -> DataFrame:
 
 
 def _customer_stats(p: PreparedSales) -> DataFrame:
-    """Per seller with customers: count and sum of squared revenues (exact decimals)."""
-    rev = F.col("customer_revenue")
+    """Per seller with customers: count and sum of squared revenues, as doubles since squares outgrow decimals."""
+    rev = F.col("customer_revenue").cast("double")
     return p.seller_customer().groupBy(*p.keys).agg(
         F.count(F.lit(1)).alias("unique_customers"),
         F.sum(rev * rev).alias("sum_sq"),
@@ -125,12 +127,20 @@ def portfolio_table(p: PreparedSales, top_n: int = DEFAULT_TOP_N, risk_pct: floa
         top.alias("top5_revenue"),
         _hhi("accumulated_revenue").alias("hhi"),
         pct.alias("pct_top5"),
-    ).withColumn("risk", risk_label(F.col("pct_top5"), risk_pct))
+        risk_label("top", "accumulated_revenue", risk_pct).alias("risk"),
+    )
 
 
-def risk_label(pct: F.Column, risk_pct: float = DEFAULT_RISK_PCT) -> F.Column:
-    """``HIGH`` when the top-five percent is at least ``risk_pct``, else ``NORMAL`` (also when null)."""
-    return F.when(pct >= F.lit(float(risk_pct)), F.lit("HIGH")).otherwise(F.lit("NORMAL"))
+def risk_label(top: str, total: str, risk_pct: float = DEFAULT_RISK_PCT) -> F.Column:
+    """``HIGH`` when the decimal ``top`` is at least ``risk_pct`` percent of ``total``, else ``NORMAL``.
+
+    The amounts are compared exactly, without dividing: 5.81 of 8.30 is 70 percent. No top customers or
+    a zero total are ``NORMAL``.
+    """
+    part = F.coalesce(F.col(top), F.lit(0)).cast("decimal(34,8)") * F.lit(Decimal(100))
+    share = F.col(total).cast("decimal(34,8)") * F.lit(Decimal(str(risk_pct)))
+    high = ((F.col(total) > 0) & (part >= share)) | ((F.col(total) < 0) & (part <= share))
+    return F.when(high, "HIGH").otherwise("NORMAL")
 
 
 def seller_portfolio(p: PreparedSales, top_n: int = DEFAULT_TOP_N, risk_pct: float = DEFAULT_RISK_PCT) -> DataFrame:
@@ -174,7 +184,7 @@ def region_concentration(p: PreparedSales) -> DataFrame:
     g = s.groupBy(*p.scope, "region").agg(
         F.count(F.lit(1)).alias("sellers"),
         F.sum("rev").alias("total"),
-        F.sum(F.col("rev") * F.col("rev")).alias("sum_sq"),
+        F.sum(F.pow(F.col("rev").cast("double"), F.lit(2))).alias("sum_sq"),
         # the largest revenue first, ties to the lower key
         F.min(F.struct((-F.col("rev")).alias("neg"), "seller_key", "rev")).alias("_top"),
     )

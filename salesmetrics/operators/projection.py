@@ -31,7 +31,7 @@ def projection_total(p: PreparedSales, horizon_months: int = DEFAULT_HORIZON_MON
         F.sum("revenue").alias("acc"),
     )
     months = F.when(F.col("months") > 0, F.col("months")).otherwise(
-        F.raise_error(F.lit("No months with data to calculate projection: the base has no rows."))
+        F.raise_error(F.lit("A year cannot be projected without an active month: there are no rows."))
     ).cast("bigint")
     avg = guarded_ratio("acc", "months_with_data")
     return (

@@ -24,8 +24,8 @@ DEFAULT_DORMANT_DAYS = 30
 
 
 def whole_days(start: F.Column, end: F.Column) -> F.Column:
-    """Whole 24-hour periods from ``start`` to ``end``, rounded down."""
-    return F.timestamp_diff("DAY", start, end)
+    """Whole 24-hour periods from ``start`` to ``end``, whatever clock changes the session's time zone has."""
+    return F.extract(F.lit("DAY"), end - start).cast("bigint")
 
 
 def customer_activity(p: PreparedSales) -> DataFrame:

@@ -33,10 +33,9 @@ from salesmetrics.plans import export, per_file, report
 from salesmetrics.session import checkpoint_root, saved, work_dir
 from salesmetrics.sources import workbooks
 from salesmetrics.sources.tables import (
-    REQUIRED_COLUMNS,
+    check_columns,
     read_inputs,
     read_table,
-    require_columns,
 )
 
 
@@ -51,7 +50,8 @@ def _prepared(spark: SparkSession, data_dir: str, *saved: str) -> PreparedSales:
 
 def _operations(spark: SparkSession, data_dir: str) -> DataFrame:
     ops = read_table(spark, data_dir, "operations")
-    return require_columns(ops, REQUIRED_COLUMNS["operations"], "operations")
+    check_columns({"operations": ops})
+    return ops
 
 
 # -- inputs and keys -------------------------------------------------------------
@@ -401,7 +401,7 @@ def operations_latest_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- uploaded workbooks ------------------------------------------------------------------
 def _workbook_records(spark: SparkSession, data_dir: str) -> DataFrame:
     wb = read_table(spark, data_dir, "workbooks")
-    require_columns(wb, ["file_name", "content"], "workbooks")
+    check_columns({"workbooks": wb}, {"workbooks": ["file_name", "content"]})
     return workbooks.decode_workbooks(wb)
 
 

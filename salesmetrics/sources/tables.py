@@ -24,18 +24,18 @@ INPUT_TABLES = ("operations", "seller_sites", "seller_budgets")
 
 
 class MissingColumnsError(ValueError):
-    """A table lacks required columns."""
+    """Inputs lack columns that the job needs."""
 
 
-def require_columns(df: DataFrame, columns: list[str], table_name: str) -> DataFrame:
-    """Return ``df`` unchanged, or fail naming the table, missing and available columns."""
-    available = list(df.columns)
-    missing = [c for c in columns if c not in available]
-    if missing:
-        raise MissingColumnsError(
-            f"Missing columns in '{table_name}': {missing}. Available columns: {available}"
-        )
-    return df
+def check_columns(tables: dict[str, DataFrame], needed: dict[str, list[str]] = REQUIRED_COLUMNS) -> None:
+    """Compare the schemas of all ``tables`` with what is ``needed`` and report every gap in one error."""
+    gaps = [
+        f"{name} has no {', '.join(gone)} (it has {', '.join(df.columns) or 'no columns'})"
+        for name, df in tables.items()
+        if (gone := sorted(set(needed[name]).difference(df.columns), key=needed[name].index))
+    ]
+    if gaps:
+        raise MissingColumnsError("; ".join(gaps))
 
 
 @dataclass(frozen=True)
@@ -47,9 +47,7 @@ class SalesInputs:
     budgets: DataFrame
 
     def validated(self) -> "SalesInputs":
-        require_columns(self.operations, REQUIRED_COLUMNS["operations"], "operations")
-        require_columns(self.sites, REQUIRED_COLUMNS["seller_sites"], "seller_sites")
-        require_columns(self.budgets, REQUIRED_COLUMNS["seller_budgets"], "seller_budgets")
+        check_columns({"operations": self.operations, "seller_sites": self.sites, "seller_budgets": self.budgets})
         return self
 
 

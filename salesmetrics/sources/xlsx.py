@@ -127,8 +127,8 @@ def read_workbook(content: bytes, wanted: set[str] | None = None) -> tuple[list[
             if (wanted is None or name in wanted) and name not in sheets:
                 sheets[name] = _read_sheet(z.read(path), strings)
         return [n for n, _ in paths], sheets
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, IndexError, OSError) as e:
-        raise UnreadableWorkbook(str(e)) from e
+    except Exception as e:  # a damaged or encrypted file can fail anywhere in zlib, zipfile or the XML parser
+        raise UnreadableWorkbook(f"{type(e).__name__}: {e}") from e
 
 
 def parse_date_cell(cell: Cell | None) -> datetime | None:

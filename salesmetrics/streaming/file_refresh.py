@@ -1,61 +1,28 @@
 """Keep the enriched base current per uploaded file: a later load replaces the file whole.
 
-Loads (all rows of one file and load time) arrive as files.  Each
-micro-batch keeps, per file, only its latest load, skips loads older than
-what the table already holds for that file, and overwrites exactly those
-files' partitions (dynamic partition overwrite).  Replaying a batch writes
-the same partitions again, so stops and restarts neither lose nor repeat
-rows.  A small index of applied loads sits beside the table.
+Loads (all rows of one file and load time) arrive as files, and one load may
+span several micro-batches. Each micro-batch writes its rows to a folder of its
+own batch number, so a replayed batch writes the same folder again. Nothing is
+ever replaced by a part of a load. Readers take, per file, the rows of
+its latest load, one per sheet row.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from salesmetrics.operators.base import enriched_base, prepare_sales
-from salesmetrics.operators.uploads import latest_file_loads
 from salesmetrics.sources.tables import SalesInputs
 from salesmetrics.streaming.base_append import read_operations_stream
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def apply_loads(
-    spark: SparkSession, batch: DataFrame, sites: DataFrame, budgets: DataFrame, table_dir: str, batch_id: int
-) -> None:
-    """Upsert one batch of load rows into the file-partitioned base."""
-    root = table_dir.rstrip("/")
-    index_dir = root + "_loads"
-    latest = latest_file_loads(batch)
-    if _exists(spark, index_dir):
-        applied = spark.read.parquet(index_dir).groupBy("file_name").agg(F.max("loaded_at").alias("_held"))
-        latest = latest.join(applied, "file_name", "left").where(
-            F.col("_held").isNull() | (F.col("loaded_at") >= F.col("_held"))
-        ).drop("_held")
-    latest = latest.persist()
-    try:
-        base = enriched_base(prepare_sales(SalesInputs(latest, sites, budgets)))
-        (
-            base.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .parquet(root)
-        )
-        loads = latest.select("file_name", "loaded_at").distinct()
-        loads.write.mode("overwrite").parquet(f"{index_dir}/batch_id={batch_id}")
-    finally:
-        latest.unpersist()
+def apply_loads(batch: DataFrame, sites: DataFrame, budgets: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Add one batch of load rows to the base."""
+    base = enriched_base(prepare_sales(SalesInputs(batch, sites, budgets)))
+    base.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/batch={batch_id}")
 
 
 def start_file_refresh(
@@ -72,12 +39,14 @@ def start_file_refresh(
     stream = read_operations_stream(spark, landing_dir, schema, files_per_batch)
     return (
         stream.writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, bid: apply_loads(spark, df, sites, budgets, table_dir, bid))
+        .foreachBatch(lambda df, bid: apply_loads(df, sites, budgets, table_dir, bid))
         .trigger(availableNow=True)
         .start()
     )
 
 
-def read_refreshed_base(spark: SparkSession, table_dir: str, columns: list[str]) -> DataFrame:
-    """The refreshed base with its columns in base order."""
-    return spark.read.parquet(table_dir).select(*columns)
+def read_refreshed_base(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    """The rows of each file's latest load, in the ``schema`` of the base."""
+    held = spark.read.schema(schema).parquet(table_dir)
+    latest = held.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
+    return held.join(latest, ["file_name", "loaded_at"]).dropDuplicates(["file_name", "row_num"]).select(schema.names)

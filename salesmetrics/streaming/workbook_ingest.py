@@ -35,7 +35,6 @@ def start_workbook_ingest(
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", "*.xlsx")
         .option("recursiveFileLookup", "true")
     )
     if files_per_batch:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmetrics import queries as q
-from salesmetrics.functions.sheets import assign_sheet_names
+from salesmetrics.functions.sheets import number_repeats
 from salesmetrics.operators import dormancy
 from salesmetrics.operators.base import prepare_sales
 from salesmetrics.plans import export
@@ -48,7 +48,7 @@ def test_region_sheet_names_match_brute_force(spark, sf001):
     want = {}
     for region, keys in by_region.items():
         keys = sorted(keys, key=lambda k: k.encode("utf-8"))
-        for k, name in zip(keys, assign_sheet_names(keys)):
+        for k, name in zip(keys, number_repeats(k.strip().replace("/", "_")[:31] for k in keys)):
             want[(region, k)] = name
     assert got == want
     for region in by_region:

@@ -51,18 +51,18 @@ def test_append_stream_equals_batch_base(spark, landed):
     assert diff(spark_pandas(got), spark_pandas(base)) is None
 
 
-def test_refresh_keeps_the_newest_load_of_a_file(spark):
-    from salesmetrics.streaming.file_refresh import apply_loads
+def test_refresh_keeps_the_newest_load_of_a_file_whole(spark):
+    """A load in two batches, one of them replayed, then a late older load; the file name looks like a number."""
+    from salesmetrics.streaming.file_refresh import apply_loads, read_refreshed_base
 
     inputs = edge_inputs(spark, partitions=1)
-    one_file = inputs.operations.where(F.col("file_name") == "file_0.xlsx")
-    newer = one_file.withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 5 DAYS")).withColumn(
-        "revenue", F.lit("1")
-    )
-    older = one_file.where(F.col("row_num") < 8)  # an earlier, partial load of the same file
+    one_file = inputs.operations.where(F.col("file_name") == "file_0.xlsx").withColumn("file_name", F.lit("0042"))
+    newer = one_file.withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 5 DAYS")).withColumn("revenue", F.lit("1"))
+    parts = newer.where(F.col("row_num") < 8), newer.where(F.col("row_num") >= 8)
     table = work_dir(spark, "refresh_test")
-    apply_loads(spark, newer, inputs.sites, inputs.budgets, table, 0)
-    apply_loads(spark, older, inputs.sites, inputs.budgets, table, 1)  # arrives late, must not win
-    got = spark.read.parquet(table)
-    assert got.count() == newer.count()
-    assert {r["revenue"] for r in got.select("revenue").collect()} == {1.0}
+    for batch_id, part in ((0, parts[0]), (1, parts[1]), (1, parts[1]), (2, one_file)):
+        apply_loads(part, inputs.sites, inputs.budgets, table, batch_id)
+    got = read_refreshed_base(spark, table, enriched_base(prepare_sales(inputs)).schema).collect()
+    assert parts[0].count() and parts[1].count()
+    assert sorted(r["row_num"] for r in got) == sorted(r["row_num"] for r in newer.select("row_num").distinct().collect())
+    assert {(r["file_name"], r["revenue"]) for r in got} == {("0042", 1.0)}

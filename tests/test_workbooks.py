@@ -107,6 +107,20 @@ def test_unreadable():
     assert (f["accepted"], f["reason"]) == (False, "unreadable") and rows == []
 
 
+def test_no_damage_escapes():
+    """A sound workbook with one byte changed, at many places, is read or rejected, never an error."""
+    from salesmetrics.sources.xlsx import UnreadableWorkbook, read_workbook, write_workbook
+
+    sound = write_workbook([("BD", ["a", "b"], [(f"text {i}", i * 1.5) for i in range(300)])])
+    rejected = 0
+    for at in range(0, len(sound), 7):
+        try:
+            read_workbook(sound[:at] + bytes([sound[at] ^ 0x5A]) + sound[at + 1:])
+        except UnreadableWorkbook:
+            rejected += 1
+    assert rejected > 20
+
+
 def test_missing_sheet_lists_available():
     f, _, _ = decode("no_budget.xlsx", book(budgets=None))
     assert f["reason"] == "missing_sheet" and "Presupuesto" in f["detail"] and "Notas" in f["detail"]
