@@ -209,8 +209,10 @@ class PreparedSales:
     def as_of(self) -> DataFrame:
         """Latest timestamp of the whole base per scope, taken before any filter.
 
-        Read from the timestamp column alone, so it costs a one-column scan.
+        Taken from a summary that is already built, else from a scan of the timestamp column alone.
         """
+        if "customer_grain" in self._cache:
+            return self._cache["customer_grain"].groupBy(*self.scope).agg(F.max("last_purchase").alias("as_of"))
         return self.raw.groupBy(*self.scope).agg(F.max("op_ts").alias("as_of"))
 
     def persist_summaries(self) -> "PreparedSales":

@@ -85,13 +85,18 @@ def top_customers(p: PreparedSales, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     )
 
 
-def _customer_stats(p: PreparedSales) -> DataFrame:
-    """Per seller with customers: count and sum of squared revenues, as doubles since squares outgrow decimals."""
-    rev = F.col("customer_revenue").cast("double")
-    return p.seller_customer().groupBy(*p.keys).agg(
-        F.count(F.lit(1)).alias("unique_customers"),
-        F.sum(rev * rev).alias("sum_sq"),
-    )
+def _seller_figures(p: PreparedSales) -> DataFrame:
+    """Per located seller: revenue over all rows, and the count and squared revenues of its customers.
+
+    One aggregate over the customer grain gives all three. Revenues are squared as doubles, since squares
+    outgrow decimals.
+    """
+    rev, known = F.col("customer_revenue"), F.col("customer_no").isNotNull()
+    return p.located(p.customer_grain().groupBy(*p.keys).agg(
+        F.sum(rev).alias("accumulated_revenue"),
+        F.nullif(F.count("customer_no"), F.lit(0)).alias("unique_customers"),
+        F.sum(F.when(known, F.pow(rev.cast("double"), F.lit(2)))).alias("sum_sq"),
+    ))
 
 
 def _top_sum(p: PreparedSales, top_n: int) -> DataFrame:
@@ -105,7 +110,7 @@ def _top_sum(p: PreparedSales, top_n: int) -> DataFrame:
     )
 
 
-def _hhi(total: str = "total") -> F.Column:
+def _hhi(total: str) -> F.Column:
     t = F.col(total).cast("double")
     return F.when(F.col("unique_customers").isNull(), F.lit(None).cast("double")).when(
         t == 0, F.lit(0.0)
@@ -114,8 +119,7 @@ def _hhi(total: str = "total") -> F.Column:
 
 def portfolio_table(p: PreparedSales, top_n: int = DEFAULT_TOP_N, risk_pct: float = DEFAULT_RISK_PCT) -> DataFrame:
     """Every concentration figure per located seller, before final shaping."""
-    t = p.located(p.seller_revenue_totals())
-    t = t.join(_customer_stats(p), p.keys, "left").join(_top_sum(p, top_n), p.keys, "left")
+    t = _seller_figures(p).join(_top_sum(p, top_n), p.keys, "left")
     top = F.coalesce(F.col("top"), F.lit(0)).cast("double")
     pct = guarded_ratio(top, "accumulated_revenue") * 100.0
     return t.select(
@@ -159,14 +163,12 @@ def top_customer_revenue(p: PreparedSales, top_n: int = DEFAULT_TOP_N) -> DataFr
 
 def portfolio_size(p: PreparedSales) -> DataFrame:
     """Exact distinct customers per located seller; null when it has none."""
-    t = p.located(p.seller_revenue_totals()).join(_customer_stats(p), p.keys, "left")
-    return t.select(*p.keys, F.col("unique_customers").cast("bigint").alias("unique_customers"))
+    return _seller_figures(p).select(*p.keys, F.col("unique_customers").cast("bigint").alias("unique_customers"))
 
 
 def seller_hhi(p: PreparedSales) -> DataFrame:
     """Herfindahl-Hirschman index on a 0 to 1 scale per located seller."""
-    t = _totals(p).join(_customer_stats(p), p.keys, "left")
-    return t.select(*p.keys, _hhi("total").alias("hhi"))
+    return _seller_figures(p).select(*p.keys, _hhi("accumulated_revenue").alias("hhi"))
 
 
 def concentration_risk(p: PreparedSales, top_n: int = DEFAULT_TOP_N, risk_pct: float = DEFAULT_RISK_PCT) -> DataFrame:

@@ -308,6 +308,41 @@ SELECT customer_no, count(DISTINCT seller_key) AS sellers, CAST(sum(amount) AS D
        count(*) AS rows
 FROM base WHERE customer_no IS NOT NULL GROUP BY customer_no HAVING count(DISTINCT seller_key) >= 2"""
 
+# 5354228880 is the least common multiple of 1 to 24: the ranks of up to 24 active months compare whole numbers.
+CUSTOMER_LIFETIME_VALUE_SQL = PREFIX + """
+, pairs AS (
+  SELECT seller_key, customer_no, sum(amount) AS total, count(DISTINCT month) AS active_months,
+         date_diff('month', min(month_start), max(month_start)) + 1 AS tenure_months
+  FROM base WHERE customer_no IS NOT NULL GROUP BY ALL
+)
+SELECT seller_key, customer_no, CAST(total AS DOUBLE) AS total_revenue, active_months, tenure_months,
+       CAST(total AS DOUBLE) / active_months AS revenue_per_active_month,
+       row_number() OVER (PARTITION BY seller_key ORDER BY
+         CAST(total * 100000000 AS HUGEINT) * 5354228880 // active_months DESC, tenure_months DESC, customer_no) AS value_rank
+FROM pairs"""
+
+
+def _sheet_changes(table: str, key: str, values: dict[str, str]) -> str:
+    """Each sheet of ``table`` fully joined to the one before it."""
+    names = ", ".join(f"{v} AS {n}" for n, v in values.items())
+    shown = ", ".join(f"{f'{side}.{n}' if n in values else 'NULL'} AS {label}_{n}"
+                      for n in ("city", "region", "budget") for side, label in (("o", "old"), ("n", "new")))
+    return f"""
+SELECT '{'budget' if 'budget' in values else 'location'}' AS sheet, t.at AS uploaded_at, COALESCE(n.k, o.k) AS seller_key, {shown}
+FROM (SELECT uploaded_at AS at, lag(uploaded_at) OVER (ORDER BY uploaded_at) AS before FROM (SELECT DISTINCT uploaded_at FROM {table})) t
+JOIN (SELECT DISTINCT {key} AS k FROM {table}) keys ON t.before IS NOT NULL
+LEFT JOIN (SELECT uploaded_at, {key} AS k, {names} FROM {table}
+           QUALIFY row_number() OVER (PARTITION BY uploaded_at, {key} ORDER BY row_id) = 1) n ON n.uploaded_at = t.at AND n.k = keys.k
+LEFT JOIN (SELECT uploaded_at, {key} AS k, {names} FROM {table}
+           QUALIFY row_number() OVER (PARTITION BY uploaded_at, {key} ORDER BY row_id) = 1) o ON o.uploaded_at = t.before AND o.k = keys.k
+WHERE {' OR '.join(f'n.{c} IS DISTINCT FROM o.{c}' for c in values)}"""
+
+
+SELLER_SHEET_CHANGES_SQL = _sheet_changes(
+    "site_uploads", f"regexp_replace({_key('seller_label')}, '^[0-9]+ *', '')", {"city": "city", "region": "region"},
+) + "\nUNION ALL" + _sheet_changes(
+    "budget_uploads", f"regexp_replace({_key('seller_label')}, '^([^ ]+) (.+)$', '\\2 \\1')", {"budget": f"CAST({_amount('budget')} AS DOUBLE)"})
+
 REFUNDS_BY_SELLER_SQL = PREFIX + """
 SELECT seller_key, count(*) FILTER (WHERE amount < 0) AS refund_rows,
        CAST(COALESCE(sum(amount) FILTER (WHERE amount < 0), 0) AS DOUBLE) AS refund_amount,

@@ -183,6 +183,26 @@ def customer_multi_seller(p: PreparedSales) -> DataFrame:
     )
 
 
+def customer_lifetime_value(p: PreparedSales) -> DataFrame:
+    """Per seller and customer: revenue per month with purchases, tenure in months, and rank by that revenue.
+
+    Ties go to the longer tenure, then to the lower customer number.
+    """
+    months = p.raw.where(F.col("customer_no").isNotNull()).groupBy(*p.scope, "seller", "customer_no", month_start("op_ts").alias("m")).agg(
+        F.sum(revenue_amount("revenue")).alias("rev"))
+    months = months.groupBy(*p.scope, seller_key("seller").alias("seller_key"), "customer_no", "m").agg(F.sum("rev").alias("rev"))
+    span = (F.year(F.max("m")) - F.year(F.min("m"))) * 12 + F.month(F.max("m")) - F.month(F.min("m")) + 1
+    pairs = months.groupBy(*p.keys, "customer_no").agg(
+        F.sum("rev").cast("decimal(30,8)").alias("total"), F.count("*").alias("active_months"), span.cast("bigint").alias("tenure_months"))
+    pairs = pairs.withColumn("per_month", F.col("total") / F.col("active_months")).withColumn(
+        "tie", F.struct((-F.col("tenure_months")).alias("t"), "customer_no"))
+    ranked = rank_within(saved(pairs, "lifetime_value"), p.keys, "per_month", "tie")
+    return ranked.select(
+        *p.keys, "customer_no", F.col("total").cast("double").alias("total_revenue"), "active_months", "tenure_months",
+        (F.col("total").cast("double") / F.col("active_months")).alias("revenue_per_active_month"),
+        F.col("position").cast("bigint").alias("value_rank"))
+
+
 def customer_cohort_retention(p: PreparedSales) -> DataFrame:
     """Per seller and first-purchase month, how many of those customers buy k months later.
 

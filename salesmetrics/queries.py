@@ -2,8 +2,8 @@
 
 ``data_dir`` holds the inputs as Parquet: ``operations.parquet``,
 ``seller_sites.parquet``, ``seller_budgets.parquet`` and, for the workbook
-jobs, ``workbooks.parquet``.  Every function is lazy: it returns a DataFrame
-whose plan reads the whole input when an action runs.
+jobs, ``workbooks.parquet``.  Each returns a DataFrame over
+the whole input; jobs that save summaries or write output do that when called.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from salesmetrics.operators import (
     reactivation,
     revenue,
     scorecard,
+    sheet_changes,
     uploads,
 )
 from salesmetrics.operators.base import (
@@ -302,6 +303,17 @@ def customer_multi_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     return reactivation.customer_multi_seller(_prepared(spark, data_dir))
 
 
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per active month, tenure and rank of every customer of a seller."""
+    return reactivation.customer_lifetime_value(_prepared(spark, data_dir))
+
+
+def seller_sheet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers whose location or budget changed from one uploaded sheet to the next."""
+    return sheet_changes.seller_sheet_changes(
+        read_table(spark, data_dir, "site_uploads"), read_table(spark, data_dir, "budget_uploads"))
+
+
 # -- approximate ------------------------------------------------------------------------
 def approx_portfolio_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per located seller from a HyperLogLog++ sketch."""

@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("operations", "seller_sites", "seller_budgets")
+TABLES = ("operations", "seller_sites", "seller_budgets", "site_uploads", "budget_uploads")
 
 
 def duck_connection(data_dir: str, tables=TABLES) -> duckdb.DuckDBPyConnection:
