@@ -519,6 +519,82 @@ SELECT strftime(month_start, '%Y-%m') AS month, seller_key, ytd AS ytd_revenue,
        {_div('ytd', 'budget * month(month_start) / 12.0')} * 100 AS pct_of_pace
 FROM y"""
 
+POINT_IN_TIME_BASE_SQL = f"""
+WITH ops AS (
+  SELECT *, {_key('seller')} AS seller_key, CAST(COALESCE({_amount('revenue')}, 0) AS DOUBLE) AS amount,
+         (SELECT max(uploaded_at) FROM site_uploads WHERE uploaded_at <= op_ts) AS site_sheet,
+         (SELECT max(uploaded_at) FROM budget_uploads WHERE uploaded_at <= op_ts) AS budget_sheet
+  FROM operations
+),
+sites AS (
+  SELECT uploaded_at, regexp_replace({_key('seller_label')}, '^[0-9]+ *', '') AS k, row_id, city, region FROM site_uploads
+  QUALIFY row_number() OVER (PARTITION BY uploaded_at, k ORDER BY row_id) = 1
+),
+budgets AS (
+  SELECT uploaded_at, regexp_replace({_key('seller_label')}, '^([^ ]+) (.+)$', '\\2 \\1') AS k, row_id, CAST({_amount('budget')} AS DOUBLE) AS budget
+  FROM budget_uploads
+  QUALIFY row_number() OVER (PARTITION BY uploaded_at, k ORDER BY row_id) = 1
+)
+SELECT o.file_name, o.row_num, o.loaded_at, o.op_ts, o.seller_key, o.customer_no, o.amount AS revenue, s.city, s.region, b.budget
+FROM ops o LEFT JOIN sites s ON s.uploaded_at = o.site_sheet AND s.k = o.seller_key
+LEFT JOIN budgets b ON b.uploaded_at = o.budget_sheet AND b.k = o.seller_key"""
+
+REVENUE_VINTAGES_SQL = PREFIX + """
+, days AS (SELECT DISTINCT loaded_at::DATE AS vintage FROM operations),
+numbered AS (SELECT vintage, row_number() OVER (ORDER BY vintage) AS n FROM days),
+known AS (
+  SELECT n, vintage, month, amount FROM numbered JOIN ops ON loaded_at::DATE <= vintage
+  QUALIFY row_number() OVER (PARTITION BY vintage, file_name, row_num ORDER BY loaded_at DESC) = 1
+),
+m AS (SELECT n, vintage, month, sum(amount) AS r, count(*) AS lines FROM known GROUP BY ALL)
+SELECT m.vintage, m.month, CAST(m.r AS DOUBLE) AS revenue, m.lines, CAST(m.r - b.r AS DOUBLE) AS revenue_change
+FROM m LEFT JOIN m b ON b.month = m.month AND b.n = m.n - 1"""
+
+QUARTERLY_GROWTH_DRIVERS_SQL = PREFIX + """
+, sq AS (
+  SELECT seller_key, quarter AS q, lag(quarter) OVER (PARTITION BY seller_key ORDER BY quarter) AS p, sum(amount) AS r
+  FROM ops GROUP BY seller_key, quarter
+),
+c AS (SELECT seller_key, customer_no, quarter, sum(amount) AS r FROM ops GROUP BY ALL),
+f AS (SELECT seller_key, customer_no, min(quarter) AS first FROM c GROUP BY ALL),
+both_ AS (
+  SELECT s.seller_key, s.q, f.customer_no, f.first, n.r AS now, b.r AS before
+  FROM sq s JOIN f ON f.seller_key = s.seller_key
+  LEFT JOIN c n ON n.seller_key = s.seller_key AND n.customer_no IS NOT DISTINCT FROM f.customer_no AND n.quarter = s.q
+  LEFT JOIN c b ON b.seller_key = s.seller_key AND b.customer_no IS NOT DISTINCT FROM f.customer_no AND b.quarter = s.p
+  WHERE s.p IS NOT NULL
+),
+parts AS (
+  SELECT seller_key, q,
+         sum(now) FILTER (WHERE customer_no IS NOT NULL AND first = q) AS new_revenue,
+         sum(now) FILTER (WHERE customer_no IS NOT NULL AND first < q AND before IS NULL) AS returning_revenue,
+         -sum(before) FILTER (WHERE customer_no IS NOT NULL AND now IS NULL) AS lost_revenue,
+         sum(now - before) FILTER (WHERE customer_no IS NOT NULL AND now > before) AS growth_revenue,
+         sum(now - before) FILTER (WHERE customer_no IS NOT NULL AND now < before) AS decline_revenue,
+         sum(COALESCE(now, 0) - COALESCE(before, 0)) FILTER (WHERE customer_no IS NULL) AS unidentified_change
+  FROM both_ GROUP BY ALL
+)
+SELECT s.seller_key, s.q AS quarter, s.p AS previous_quarter, CAST(s.r AS DOUBLE) AS revenue, CAST(b.r AS DOUBLE) AS previous_revenue,
+       CAST(COALESCE(new_revenue, 0) AS DOUBLE) AS new_revenue, CAST(COALESCE(returning_revenue, 0) AS DOUBLE) AS returning_revenue,
+       CAST(COALESCE(lost_revenue, 0) AS DOUBLE) AS lost_revenue, CAST(COALESCE(growth_revenue, 0) AS DOUBLE) AS growth_revenue,
+       CAST(COALESCE(decline_revenue, 0) AS DOUBLE) AS decline_revenue, CAST(COALESCE(unidentified_change, 0) AS DOUBLE) AS unidentified_change
+FROM sq s JOIN sq b ON b.seller_key = s.seller_key AND b.q = s.p
+LEFT JOIN parts t ON t.seller_key = s.seller_key AND t.q = s.q"""
+
+PROJECTION_BACKTEST_SQL = PREFIX + f"""
+, sm AS (SELECT seller_key, month_start, sum(amount) AS r FROM ops GROUP BY ALL),
+span AS (SELECT seller_key, min(month_start) AS a, (SELECT max(month_start) FROM sm) - INTERVAL 12 MONTH AS b FROM sm GROUP BY seller_key),
+every_ AS (SELECT seller_key, unnest(generate_series(a::TIMESTAMP, b, INTERVAL 1 MONTH))::DATE AS m FROM span),
+t AS (
+  SELECT seller_key, strftime(m, '%Y-%m') AS month, count(*) FILTER (WHERE month_start <= m) AS months_with_data,
+         CAST(sum(r) FILTER (WHERE month_start <= m) AS DOUBLE) AS acc,
+         CAST(COALESCE(sum(r) FILTER (WHERE month_start > m AND month_start <= m + INTERVAL 12 MONTH), 0) AS DOUBLE) AS actual
+  FROM every_ JOIN sm USING (seller_key) GROUP BY seller_key, m
+)
+SELECT seller_key, month, months_with_data, acc / months_with_data * 12 AS annual_projection, actual AS actual_revenue,
+       ({_div('acc / months_with_data * 12', 'actual')} - 1) * 100 AS pct_error
+FROM t"""
+
 
 def _collect() -> dict[str, str]:
     out = {}

@@ -15,6 +15,7 @@ from salesmetrics.operators import (
     approx,
     dormancy,
     concentration,
+    history,
     projection,
     quality,
     reactivation,
@@ -314,6 +315,28 @@ def seller_sheet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "site_uploads"), read_table(spark, data_dir, "budget_uploads"))
 
 
+# -- figures as they were --------------------------------------------------------------
+def point_in_time_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with its seller's location and budget at the time of the sale."""
+    return history.point_in_time_base(
+        _operations(spark, data_dir), read_table(spark, data_dir, "site_uploads"), read_table(spark, data_dir, "budget_uploads"))
+
+
+def revenue_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue as known after each day of uploads."""
+    return history.revenue_vintages(_operations(spark, data_dir))
+
+
+def quarterly_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's quarterly revenue change by new, returning, lost, growing and shrinking customers."""
+    return history.quarterly_growth_drivers(_operations(spark, data_dir))
+
+
+def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past annual projections of each seller against what the next twelve months brought."""
+    return history.projection_backtest(_prepared(spark, data_dir, "seller_month"))
+
+
 # -- approximate ------------------------------------------------------------------------
 def approx_portfolio_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per located seller from a HyperLogLog++ sketch."""
