@@ -1,4 +1,4 @@
-"""The three raw inputs of a report run, read as Parquet tables.
+"""The three raw inputs of a report run, read as Parquet files or catalog tables.
 
 ``operations`` holds one row per transaction line of an upload,
 ``seller_sites`` the location sheet and ``seller_budgets`` the budget sheet.
@@ -66,3 +66,8 @@ def read_inputs(spark: SparkSession, data_dir: str) -> SalesInputs:
         sites=read_table(spark, data_dir, "seller_sites"),
         budgets=read_table(spark, data_dir, "seller_budgets"),
     ).validated()
+
+
+def read_catalog_inputs(spark: SparkSession, database: str) -> SalesInputs:
+    """Read and validate the three inputs stored as tables of ``database``."""
+    return SalesInputs(*(spark.table(f"{database}.{name}") for name in INPUT_TABLES)).validated()

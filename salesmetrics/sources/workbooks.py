@@ -17,10 +17,11 @@ that cannot be read or fails a check is quarantined; it never stops the job.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -135,6 +136,21 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(recs, columns=columns, dtype=object)
 
 
+def relative_name(path: Column, folder: str) -> Column:
+    """The part of a file's full address below ``folder``, whatever file system that is on."""
+    below = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", folder).rstrip("/") + "/"
+    return F.substring(path, F.instr(path, below) + len(below), F.length(path))
+
+
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, content) of every file at any depth of ``folder``, named by its path below it.
+
+    Spark itself leaves out files and folders whose names start with ``_`` or ``.``.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(relative_name(F.col("path"), folder).alias("file_name"), "content")
+
+
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:
     """The decoded record stream of every file in ``workbooks`` (``file_name``, ``content``)."""
     return workbooks.select("file_name", "content").mapInPandas(_decode_batches, RECORD_SCHEMA)

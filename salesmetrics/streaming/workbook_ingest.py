@@ -1,6 +1,6 @@
 """Ingest workbook files as they arrive, each exactly once.
 
-New ``.xlsx`` files under the landing folder are picked up by the binary file
+New files under the landing folder are picked up by the binary file
 source, decoded on the executors and split into accepted transaction rows and
 quarantined files.  The source records which files it has handed out in the
 checkpoint, so no file is processed twice; each micro-batch writes to folders
@@ -19,11 +19,6 @@ from salesmetrics.sources import workbooks
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
-def _root_uri(path: str) -> str:
-    path = path.rstrip("/")
-    return "file:" + path if path.startswith("/") else path
-
-
 def start_workbook_ingest(
     spark: SparkSession,
     landing_dir: str,
@@ -39,13 +34,7 @@ def start_workbook_ingest(
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    prefix = _root_uri(landing_dir) + "/"
-    files = reader.load(landing_dir).select(
-        F.when(F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})"))
-        .otherwise(F.col("path"))
-        .alias("file_name"),
-        "content",
-    )
+    files = reader.load(landing_dir).select(workbooks.relative_name(F.col("path"), landing_dir).alias("file_name"), "content")
     records = workbooks.decode_workbooks(files)
     root = out_dir.rstrip("/")
 
