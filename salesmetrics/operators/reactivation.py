@@ -10,6 +10,8 @@ so a customer can be dormant with one seller and active with another.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -194,8 +196,8 @@ def customer_lifetime_value(p: PreparedSales) -> DataFrame:
     span = (F.year(F.max("m")) - F.year(F.min("m"))) * 12 + F.month(F.max("m")) - F.month(F.min("m")) + 1
     pairs = months.groupBy(*p.keys, "customer_no").agg(
         F.sum("rev").cast("decimal(30,8)").alias("total"), F.count("*").alias("active_months"), span.cast("bigint").alias("tenure_months"))
-    pairs = pairs.withColumn("per_month", F.col("total") / F.col("active_months")).withColumn(
-        "tie", F.struct((-F.col("tenure_months")).alias("t"), "customer_no"))
+    tie = -F.col("tenure_months").cast("decimal(15,0)") * F.lit(Decimal(10**20)) + F.col("customer_no")  # tenure first
+    pairs = pairs.withColumns({"per_month": F.col("total") / F.col("active_months"), "tie": tie})
     ranked = rank_within(saved(pairs, "lifetime_value"), p.keys, "per_month", "tie")
     return ranked.select(
         *p.keys, "customer_no", F.col("total").cast("double").alias("total_revenue"), "active_months", "tenure_months",
