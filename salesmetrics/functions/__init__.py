@@ -5,6 +5,7 @@ from salesmetrics.functions.amounts import (
     amount_is_number,
     parse_amount,
     revenue_amount,
+    revenue_value,
 )
 from salesmetrics.functions.keys import (
     budget_key,
@@ -25,6 +26,7 @@ __all__ = [
     "amount_is_number",
     "parse_amount",
     "revenue_amount",
+    "revenue_value",
     "budget_key",
     "collapse_spaces",
     "seller_key",

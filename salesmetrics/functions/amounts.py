@@ -6,8 +6,9 @@ Anything else (``1,234.50``, ``$540``, ``540.00 MXN``, ``N/D``, blank, null,
 ``NaN``, ``Infinity``) is not a number.  Revenue that is not a number counts
 as zero; a budget that is not a number stays null.
 
-Amounts are kept as decimals so that sums are exact and do not depend on how
-the data is partitioned; reports convert to double at the end.
+Single amounts are reported as the double nearest to their text.  Sums add
+decimals, so they are exact and do not depend on how the data is partitioned,
+and convert to double at the end.
 """
 
 from __future__ import annotations
@@ -42,11 +43,25 @@ def parse_amount(c: Column | str) -> Column:
     return F.when(plain, t.try_cast(AMOUNT_TYPE))
 
 
+def number_value(c: Column | str) -> Column:
+    """Double nearest to a number text of any length, else null; beyond the range of doubles it is no number."""
+    t = F.trim(_col(c))
+    value = t.try_cast("double") + F.lit(0.0)  # no negative zero
+    # the cast also reads names such as Infinity, type suffixes and hexadecimal
+    plain = F.translate(t, "0123456789+-.eE", "") == ""
+    return F.when(plain & (F.abs(value) < F.lit(float("inf"))), value)
+
+
 def amount_is_number(c: Column | str) -> Column:
     """True when the text reads as a number (never null)."""
-    return parse_amount(c).isNotNull()
+    return number_value(c).isNotNull()
+
+
+def revenue_value(c: Column | str) -> Column:
+    """Revenue of one row as reported: the number as a double, or 0 when the text is not a number."""
+    return F.coalesce(number_value(c), F.lit(0.0))
 
 
 def revenue_amount(c: Column | str) -> Column:
-    """Revenue amount: the number, or 0 when the text is not a number."""
+    """Revenue amount for sums: the number as a decimal, or 0 when the text is not a number."""
     return F.coalesce(parse_amount(c), F.lit(0).cast(AMOUNT_TYPE))

@@ -39,6 +39,7 @@ from salesmetrics.functions import (
     parse_amount,
     quarter_label,
     revenue_amount,
+    revenue_value,
     seller_key,
     site_key,
 )
@@ -311,7 +312,7 @@ def enriched_base(p: PreparedSales) -> DataFrame:
     original = [c for c in ops.columns if c not in ("seller_key", "amount", "month_start")]
     joined = ops.join(geo, p.keys, "left").join(bud, p.keys, "left")
     cols = [
-        F.col("amount").cast("double").alias("revenue") if c == "revenue" else F.col(c)
+        revenue_value("revenue").alias("revenue") if c == "revenue" else F.col(c)
         for c in original
     ]
     return joined.select(

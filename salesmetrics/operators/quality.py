@@ -23,6 +23,7 @@ from salesmetrics.functions import (
     quarter_label,
     quarter_start,
     revenue_amount,
+    revenue_value,
     seller_key,
 )
 from salesmetrics.operators.base import PreparedSales, keyed_budgets, keyed_sites
@@ -56,7 +57,7 @@ def coerce_amounts(operations: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(
             "revenue_text",
-            revenue_amount("revenue_text").cast("double").alias("amount"),
+            revenue_value("revenue_text").alias("amount"),
             amount_is_number("revenue_text").alias("is_number"),
             "rows",
         )

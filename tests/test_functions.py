@@ -91,3 +91,13 @@ def test_amount_guard_equals_the_number_syntax(spark):
         # amounts are decimals with 22 integer digits; larger magnitudes are not read
         in_range = number and abs(Decimal(t.strip(" "))) < Decimal(10) ** 22
         assert g == in_range, repr(t)
+
+
+def test_single_amounts_keep_their_value(spark):
+    """Long, tiny and out-of-range numbers, and text that only a lenient cast would read."""
+    from salesmetrics.functions.amounts import revenue_value
+
+    texts = {"1e30": 1e30, "1" * 23: float("1" * 23), "0.000000001": 1e-9, " -12.5 ": -12.5, ".5": 0.5, "5.": 5.0, "1e400": 0.0,
+             "Infinity": 0.0, "NaN": 0.0, "1d": 0.0, "1f": 0.0, "0x1p3": 0.0, "1e": 0.0, "+-1": 0.0, "\t1": 0.0, "\u0663": 0.0, "": 0.0}
+    assert evaluate(spark, list(texts), revenue_value) == list(texts.values())
+    assert evaluate(spark, [None, "-0"], lambda c: revenue_value(c).cast("string")) == ["0.0", "0.0"]
