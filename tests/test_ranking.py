@@ -61,13 +61,16 @@ def test_hot_group_is_split_across_slices(spark):
     assert ranking.DEFAULT_SLICES == 16
 
 
-@pytest.mark.parametrize("tie", ["c", None])
+@pytest.mark.parametrize("tie", ["c", "label", None])
 def test_equal_values_are_split(spark, tie):
     """Nine in ten rows of one group share a value; ranks stay exact and no slice holds most of them."""
+    from pyspark.sql import functions as F
+
     from salesmetrics.operators.ranking import sliced_groups
 
     rows = [("hot", i - 500, Decimal(0) if i % 10 else Decimal(i - 900)) for i in range(2000)]
     df = spark.createDataFrame(rows, "g string, c bigint, v decimal(38,8)").repartition(5)
+    df = df.withColumn("label", F.format_string("%04d", F.col("c") + 500))
     sizes = [r["count"] for r in sliced_groups(df, ["g"], "v", tie, 16).groupBy("_slice", "_part").count().collect()]
     assert sum(sizes) == 2000 and max(sizes) <= 250
     order = {c: n for n, (_, c, _) in enumerate(sorted(rows, key=lambda r: (-r[2], r[1])), start=1)}
