@@ -283,6 +283,14 @@ def test_repeated_lines(spark, docs, rows):
     assert lines.drop_repeated_lines(docs).count() == len(rows)
 
 
+def test_repeated_single_lines_and_pairs(spark):
+    line, pair, han = "subscribe to our weekly letter today", "read it now\nor never again", "請訂閱我們每週的電子報"
+    texts = [f"{line}\nred\n\n{pair}\n{han}", line, f"blue\n {line} \ngreen\nred\n\nblue", f"{pair}\nblue", f"or never again\nblue\n{han}", f"new words stand in here\n{line}\n{line}"]
+    got = lines.drop_repeated_lines(frame(spark, [(i, t, "en", "a") for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: (r.text, r.removed_lines) for r in got} == {
+        0: (texts[0], 0), 1: ("", 1), 2: ("blue\ngreen\nred\n\nblue", 1), 3: ("blue", 2), 4: ("or never again\nblue", 1), 5: ("new words stand in here", 2)}
+
+
 def test_repeated_passages(spark, docs, rows):
     rng = random.Random(6)
     shared = prose(rng, 55)
