@@ -1,11 +1,13 @@
 """Finding documents and lines that are known licence texts, by digest.
 
 A text is first brought to a canonical form: lower case, equivalent spellings written one way, copyright
-lines, punctuation and line breaks dropped. What then equals the canonical form of a known licence has the same digest.
+statements, names of holders, punctuation and line breaks dropped. What then equals the canonical form of a known licence has the same digest.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,30 @@ DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WA
 IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR \
 CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, \
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
-#: Known texts by SPDX identifier: whole licences, without their titles, and the notices that refer to one.
+#: A line that states a copyright: with a sign, a year or a place for one, or a name. Licences wrapped before "copyright holders" have none there.
+STATEMENT = (r"(?m)^[^\p{L}\p{N}\n]*(?:(?i:copyright\b[^\p{L}\p{N}\n]*(?:c\)|©|\d|yyyy|year)|(?:c\)|©)[^\p{L}\p{N}\n]*(?:copyright|\d{4}|yyyy|year)"
+             r"|all rights reserved)|Copyright (?:by )?(?!Holder|Owner|Notice|Licen|Law|Act|Statement|Interest)\p{Lu})[^\n]*$")
+#: What differs between copies of one licence, in canonical form, and what stands for it.
+VARYING = ((r"(neither the name of|provided by|in no event shall) .{1,120}? (nor the names of|as is|be liable)", "$1 $2"),
+           (r"\b[1-4] (?=redistributions |neither the name )", ""),
+           (r"\b(?:(?:51 franklin|59 temple|675 mass) [a-z0-9 ]{1,60}? usa|http fsf org)\b", ""))
+
+
+def standard_texts() -> list[tuple[str, str]]:
+    """(SPDX identifier, text) of the licences kept as files, whole and without what follows their terms."""
+    out = []
+    for file in sorted(files(__package__).joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        name, text, end = file.name.removesuffix(".txt"), file.read_text("utf-8"), "END OF TERMS AND CONDITIONS"
+        terms = text.split(end)[0]
+        out += [(name, text), (name, terms), (name, terms + end)] if end in text else [(name, text)]
+        if name == "BSD-3-Clause":
+            third = text.index("3. Neither")
+            two = text[:third] + text[text.index("THIS SOFTWARE", third):]
+            out += [(name, "BSD 3-Clause License\n" + text), ("BSD-2-Clause", two), ("BSD-2-Clause", "BSD 2-Clause License\n" + two)]
+    return out
+
+
+#: Further known texts by SPDX identifier: short licences, without their titles, and the notices that refer to one.
 KNOWN = (
     ("MIT", PERMISSION),
     ("MIT", "MIT License\n" + PERMISSION),
@@ -50,20 +75,22 @@ KNOWN = (
 
 def canonical_lines(text: Column) -> Column:
     """The text in canonical form, line by line: words of letters and digits with one space between."""
-    out = F.lower(F.coalesce(text, F.lit("")))
+    out = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), STATEMENT, ""))
     for written, meant in SPELLINGS:
         out = F.regexp_replace(out, written, meant)
-    out = F.regexp_replace(out, r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b(?! notice)|\(c\)|©|all rights reserved)[^\n]*$", "")
     return F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
 
 
 def _whole(lines: Column) -> Column:
-    return F.trim(F.regexp_replace(lines, r"\s+", " "))
+    out = F.regexp_replace(lines, r"\s+", " ")
+    for written, meant in VARYING:
+        out = F.regexp_replace(out, written, meant)
+    return F.trim(F.regexp_replace(out, " +", " "))
 
 
-def known_licences(spark: SparkSession, texts: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
-    """(digest, licence) of the canonical form of each known text."""
-    rows = spark.createDataFrame(list(texts), "licence string, text string")
+def known_licences(spark: SparkSession, texts: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
+    """(digest, licence) of the canonical form of each known text; by default the standard texts and ``KNOWN``."""
+    rows = spark.createDataFrame([*standard_texts(), *KNOWN] if texts is None else list(texts), "licence string, text string")
     return rows.select(F.sha2(_whole(canonical_lines(F.col("text"))), 256).alias("digest"), "licence").groupBy("digest").agg(
         F.min("licence").alias("licence"))
 

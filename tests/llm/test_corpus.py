@@ -317,6 +317,16 @@ def test_licences(spark, docs, rows):
     assert licences.scan_licences(docs, known).count() == len(rows)
 
 
+def test_standard_licences_are_known_however_wrapped(spark):
+    own = "Copyright 2021 A. Person\n\n"
+    texts = [("MIT", own + licences.PERMISSION), *((k, own + t) for k, t in licences.standard_texts())]
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= {k for k, _ in texts}
+    texts = [(k, t.replace("[yyyy] [name of copyright owner]", "2021 A. Person").replace("the University nor", "A. Person nor")) for k, t in texts]
+    texts += [(k, re.sub(r"(?<=[a-zA-Z,]) (?=copyright (?!\(c\)))", "\n", t, flags=re.I)) for k, t in texts]
+    got = licences.scan_licences(frame(spark, [(i, t, "en", "a") for i, (_, t) in enumerate(texts)]), licences.known_licences(spark))
+    assert {r.doc_id: r.licence for r in got.collect()} == {i: k for i, (k, _) in enumerate(texts)}
+
+
 def test_urls(spark):
     urls = {"http://A.example.org/es/1": "example.org/es/", "https://example.org/en/12?x#y": "example.org/en/1", "http://b.org/": "org/",
             "http://b.org": None, "http://notexample.org/es/": "org/", "x://c.com/de/1": "com/de/", "c.com/de/1": None, None: None, "": None,
