@@ -9,6 +9,7 @@ others own are repeats, and long enough ones are cut out.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,16 @@ REACH = 16
 #: A random number for each byte value.
 GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, dtype=np.uint32)
 
+SPACE = b" \t\n\r\x0b\x0c"
+#: Characters, in UTF-8, of East Asian and of Southeast Asian scripts, which set no spaces between words.
+EAST = rb"(?:[\xe3-\xe9][\x80-\xbf]{2}|\xef[\xbc-\xbe][\x80-\xbf]|\xf0[\xa0-\xbf][\x80-\xbf]{2})"
+SOUTHEAST = rb"(?:\xe0[\xb8-\xbf][\x80-\xbf]|\xe1[\x80-\x82\x9e\x9f][\x80-\xbf])"
+UNSPACED = re.compile(EAST + rb"|" + SOUTHEAST)
+#: Bytes of the longest word. Longer ones, such as encoded data, count as several and are cut between any two characters.
+LONGEST = 100
+#: A word; two East Asian or four Southeast Asian characters stand for one.
+WORD = re.compile(EAST + rb"{1,2}|" + SOUTHEAST + rb"{1,4}|(?:(?!" + UNSPACED.pattern + rb")[^ \t\n\r\x0b\x0c]){1,%d}" % LONGEST)
+
 
 def gear_hash(data: np.ndarray) -> np.ndarray:
     """The rolling hash at each byte: the sum of the last eight gear numbers, older ones shifted further."""
@@ -77,6 +88,32 @@ def chunks(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, f"digest long, doc_id {key}, text_hash long, start int, length int")
 
 
+def _inside_character(data: bytes, at: int) -> bool:
+    return 0 < at < len(data) and data[at] & 0xC0 == 0x80
+
+
+def _beside_unspaced(data: bytes, at: int) -> bool:
+    """Whether the character before or after a border of characters is of a script without spaces."""
+    before = at - 1
+    while _inside_character(data, before):
+        before -= 1
+    return UNSPACED.match(data, at) is not None or UNSPACED.match(data, before) is not None
+
+
+def _word_border(data: bytes, at: int, step: int, last: int) -> int:
+    """The first place from ``at`` towards ``last`` between words, or between characters if a word is too long."""
+    while at != last and _inside_character(data, at):
+        at += step
+    nearest = at
+    while at != last and 0 < at < len(data):
+        if data[at - 1 if step > 0 else at] in SPACE or not _inside_character(data, at) and _beside_unspaced(data, at):
+            return at
+        if abs(at - nearest) == LONGEST:
+            return nearest
+        at += step
+    return at
+
+
 def long_runs(data: bytes, repeats: list[tuple[int, int]], least_words: int) -> list[tuple[int, int]]:
     """Join adjoining repeated chunks and keep, in whole words, the runs of at least ``least_words``."""
     runs: list[list[int]] = []
@@ -85,13 +122,12 @@ def long_runs(data: bytes, repeats: list[tuple[int, int]], least_words: int) ->
             runs[-1][1] = stop
         else:
             runs.append([start, stop])
-    out, space = [], b" \t\n\r\x0b\x0c"
+    out = []
     for start, stop in runs:
-        while 0 < start < stop and data[start - 1] not in space:
-            start += 1
-        while start < stop < len(data) and data[stop] not in space:
-            stop -= 1
-        if len(data[start:stop].split()) >= least_words:
+        start = _word_border(data, start, 1, stop)
+        stop = _word_border(data, stop, -1, start)
+        run = data[start:stop]
+        if len(run.split()) >= least_words or len(run) >= least_words and len(WORD.findall(run)) >= least_words:
             out.append((start, stop))
     return out
 

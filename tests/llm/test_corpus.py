@@ -308,6 +308,19 @@ def test_repeated_passages(spark, docs, rows):
     assert sorted(out.columns) == sorted(docs.columns) and out.count() == len(rows)
 
 
+@pytest.mark.parametrize("first, last", [(0x4E00, 0x9FA5), (0x3041, 0x3096), (0x0E01, 0x0E2E), (0x61, 0x7A)])
+def test_repeated_passages_without_spaces(spark, first, last):
+    """Random characters, made up for the test: Chinese, Japanese, Thai, and Latin letters as in encoded data."""
+    rng = random.Random(first)
+    write = lambda n: "".join(chr(rng.randint(first, last)) for _ in range(n))
+    shared = write(3000 if first < 128 else 200)
+    texts = [shared, shared, write(90) + shared + write(90), write(300), write(8)]
+    got = {r.doc_id: r for r in substrings.drop_repeated_passages(frame(spark, [(i, t, "xx", "a") for i, t in enumerate(texts)])).collect()}
+    assert [got[i].text for i in (0, 1, 3, 4)] == [shared, "", *texts[3:]]
+    left = got[2].text
+    assert left.startswith(texts[2][:90]) and left.endswith(texts[2][-90:]) and len(left) < 180 + 100
+
+
 def test_licences(spark, docs, rows):
     mit = "  The MIT Licence (MIT)\n\nCopyright (c) 2020 A. Person\n\n" + licences.PERMISSION.replace(", ", ",\n")
     made = [(1, mit, "en", "a"), (2, "text\n* Released under the MIT licence\nmore\nLicensed under CC BY-NC 4.0", "en", "a"), (3, mit + " x", "en", "a")]
