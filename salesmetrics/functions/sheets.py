@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,18 +31,28 @@ def name_stem(shaped: Column) -> Column:
     return F.regexp_replace(F.substring(shaped, 1, LONGEST - 4), r"(_[0-9]{0,3})+$", "")
 
 
-def _choices(name: str) -> Iterator[str]:
-    yield name
-    for ending in map("_{}".format, range(1, LAST_NUMBER + 1)):
-        yield name[:LONGEST - len(ending)] + ending
+class SheetNames:
+    """Names of one workbook, with the numbers that are taken behind each beginning."""
+
+    def __init__(self) -> None:
+        self.names: set[str] = set()
+        self.free: dict[str, set[int]] = defaultdict(lambda: set(range(1, LAST_NUMBER + 1)))
+
+    def take(self, name: str) -> str:
+        """``name`` itself when nobody has it, else with the lowest number that still fits behind it."""
+        if name in self.names:
+            fitting = [(number, name[:LONGEST - 1 - digits]) for digits in range(1, len(str(LAST_NUMBER)) + 1)
+                       if (number := min((n for n in self.free[name[:LONGEST - 1 - digits]] if len(str(n)) == digits), default=0))]
+            if not fitting:
+                raise SheetNamesExhausted(f"more than {LAST_NUMBER + 1} sheets would be called {name!r}")
+            name = "{0[1]}_{0[0]}".format(min(fitting))
+        self.names.add(name)
+        beginning, _, number = name.rpartition("_")
+        if number.isascii() and number.isdigit() and str(int(number)) == number:
+            self.free[beginning].discard(int(number))
+        return name
 
 
 def number_repeats(shaped: Iterable[str]) -> list[str]:
-    """The names in their order, each later repeat with the lowest number that is still free."""
-    given: dict[str, None] = {}
-    for name in shaped:
-        free = next((c for c in _choices(name) if c not in given), None)
-        if free is None:
-            raise SheetNamesExhausted(f"more than {LAST_NUMBER + 1} sheets would be called {name!r}")
-        given[free] = None
-    return list(given)
+    """The names in their order, repeats told apart by numbers."""
+    return list(map(SheetNames().take, shaped))

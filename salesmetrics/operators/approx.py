@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from salesmetrics.functions import seller_key
 from salesmetrics.operators.base import PreparedSales
-from salesmetrics.operators.concentration import DEFAULT_TOP_N, top_customers
+from salesmetrics.operators.concentration import DEFAULT_TOP_N
+from salesmetrics.operators.top_summary import top_from_summaries
 
 # log2 of the HyperLogLog buckets: 2^14 buckets, about 0.8% relative error.
 HLL_LG_K = 14
@@ -49,12 +50,5 @@ def approx_high_value_threshold(p: PreparedSales, q: float = 0.8) -> DataFrame:
 
 
 def approx_top_customers(p: PreparedSales, top_n: int = DEFAULT_TOP_N) -> DataFrame:
-    """The largest ``top_n`` customers per seller.
-
-    Spark's partial window top-k keeps at most ``top_n`` rows per seller and
-    task before the shuffle, so memory per seller is bounded; the figures are
-    exact, which is within any allowed error.
-    """
-    return top_customers(p, top_n).select(
-        *p.keys, "customer_no", F.col("customer_revenue").alias("approx_revenue")
-    )
+    """The largest ``top_n`` customers per seller, from one summary of bounded size for each seller."""
+    return top_from_summaries(p, top_n)

@@ -309,7 +309,7 @@ def run_stats(inputs: SalesInputs, p: PreparedSales) -> DataFrame:
     budgets = inputs.budgets.agg(F.count(F.lit(1)))
     customers = p.seller_customer().select("customer_no").distinct().agg(F.count(F.lit(1)))
     return sm.agg(
-        F.sum("rows").alias("base_rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("base_rows"),
         F.count_distinct("seller_key").alias("unique_sellers"),
     ).select(
         inputs.operations.agg(F.count(F.lit(1))).scalar().alias("operations_rows"),

@@ -45,7 +45,7 @@ def write_per_file_reports(spark: SparkSession, records: DataFrame, out_dir: str
     counts = None
     for name, df in report_tables(p).items():
         path = f"{root}/{name}"
-        df.write.mode(mode).partitionBy(*SCOPE).parquet(path)
+        df.hint("rebalance", *SCOPE).write.mode(mode).partitionBy(*SCOPE).parquet(path)
         c = (
             spark.read.schema(df.schema).parquet(path)
             .groupBy(*SCOPE)

@@ -75,6 +75,11 @@ def report_tables(p: PreparedSales) -> dict[str, DataFrame]:
     return {name: build(p) for name, build in REPORT_TABLES}
 
 
+def by_month(base: DataFrame) -> DataFrame:
+    """Rows of a month together, so that its number of files follows its size; Spark splits large months."""
+    return base.hint("rebalance", "month")
+
+
 def _path(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
 
@@ -102,7 +107,7 @@ def write_report(
         df = tables[name]
         path = _path(out_dir, name)
         if name == "merged_base":
-            df.write.mode(mode).partitionBy("month").parquet(path)
+            by_month(df).write.mode(mode).partitionBy("month").parquet(path)
         else:
             order = report_order(name)
             (df.orderBy(*order) if order else df).write.mode(mode).parquet(path)
@@ -129,5 +134,5 @@ def base_roundtrip(spark: SparkSession, p: PreparedSales, path: str, replace: bo
     it the write fails if ``path`` exists.
     """
     base = enriched_base(p)
-    base.write.mode("overwrite" if replace else "errorifexists").partitionBy("month").parquet(path)
+    by_month(base).write.mode("overwrite" if replace else "errorifexists").partitionBy("month").parquet(path)
     return spark.read.schema(base.schema).parquet(path).select(*base.columns)

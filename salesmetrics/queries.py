@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmetrics.operators import (
+    active,
     approx,
+    branch_lists,
     dormancy,
     concentration,
     history,
     projection,
     quality,
     reactivation,
+    restatements,
     revenue,
     scorecard,
+    series,
     sheet_changes,
     uploads,
 )
@@ -31,10 +35,11 @@ from salesmetrics.operators.base import (
     enriched_base,
     prepare_sales,
 )
-from salesmetrics.plans import export, per_file, report
-from salesmetrics.session import checkpoint_root, saved, work_dir
+from salesmetrics.plans import export, per_file, report, versions
+from salesmetrics.session import checkpoint_root, saved, shared_dir, work_dir
 from salesmetrics.sources import workbooks
 from salesmetrics.sources.tables import (
+    SalesInputs,
     check_columns,
     read_inputs,
     read_table,
@@ -337,6 +342,33 @@ def projection_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.projection_backtest(_prepared(spark, data_dir, "seller_month"))
 
 
+def revenue_restatement_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads that changed the revenue of an already published month by more than five percent."""
+    return restatements.revenue_restatement_alerts(read_table(spark, data_dir, "operation_uploads"))
+
+
+def revenue_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a seller's revenue moved to a lasting new level."""
+    return series.revenue_trend_breaks(_prepared(spark, data_dir))
+
+
+def projection_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller's annual projection with the range that its varying months allow for."""
+    return series.projection_ranges(_prepared(spark, data_dir))
+
+
+def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers of each month and of the twelve months up to it, at every level."""
+    return active.active_customers(_prepared(spark, data_dir))
+
+
+def branch_sales_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-typed sales lists with dates read and sellers matched; doubtful lines also go to a quarantine table."""
+    lines = saved(branch_lists.branch_sales_intake(read_table(spark, data_dir, "branch_sales"), read_table(spark, data_dir, "seller_sites")), "branch_sales")
+    branch_lists.doubtful(lines).write.parquet(work_dir(spark, "branch_sales_quarantine"))
+    return lines
+
+
 # -- approximate ------------------------------------------------------------------------
 def approx_portfolio_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per located seller from a HyperLogLog++ sketch."""
@@ -349,7 +381,7 @@ def approx_high_value_threshold(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five largest customers per seller with bounded memory per task."""
+    """The five largest customers per seller, from summaries of bounded size."""
     return approx.approx_top_customers(_prepared(spark, data_dir))
 
 
@@ -480,8 +512,18 @@ def invalid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- report runs and exports -----------------------------------------------------------
 def sales_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the twelve report tables and the manifest to a new folder; return the manifest."""
-    return report.write_report(spark, _prepared(spark, data_dir), work_dir(spark, "sales_report_run"))
+    """Publish the twelve report tables in place of the last run's; return the manifest."""
+    return versions.publish_report(spark, _prepared(spark, data_dir), shared_dir(spark, "sales_report"), version=1)
+
+
+def report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One published report for each year of uploads, over the loads in force at its end; rows of every table."""
+    uploads, store = read_table(spark, data_dir, "operation_uploads"), work_dir(spark, "report_versions")
+    sites, budgets = read_table(spark, data_dir, "seller_sites"), read_table(spark, data_dir, "seller_budgets")
+    for (year,) in uploads.select(F.year("loaded_at")).distinct().orderBy("year(loaded_at)").collect():
+        known = restatements.loads_in_force(uploads, before=f"{year + 1:04}-01-01")
+        versions.publish_report(spark, prepare_sales(SalesInputs(known, sites, budgets)), store, year)
+    return versions.published_versions(spark, store).select("version", "table_name", "row_count")
 
 
 def report_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,11 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return _join(root, "salesmetrics", job, uuid.uuid4().hex)
 
 
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """The folder of that name that all runs share, under the checkpoint folder."""
+    return _join(checkpoint_root(spark), "salesmetrics", name)
+
+
 def _join(root: str, *parts: str) -> str:
     if "://" in root or root.startswith("file:"):
         return "/".join([root.rstrip("/"), *parts])

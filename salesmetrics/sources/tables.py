@@ -29,11 +29,10 @@ class MissingColumnsError(ValueError):
 
 def check_columns(tables: dict[str, DataFrame], needed: dict[str, list[str]] = REQUIRED_COLUMNS) -> None:
     """Compare the schemas of all ``tables`` with what is ``needed`` and report every gap in one error."""
-    gaps = [
-        f"{name} has no {', '.join(gone)} (it has {', '.join(df.columns) or 'no columns'})"
-        for name, df in tables.items()
-        if (gone := sorted(set(needed[name]).difference(df.columns), key=needed[name].index))
-    ]
+    gaps = []
+    for name, df in tables.items():
+        if gone := [c for c in needed[name] if c not in df.columns]:
+            gaps.append(f"{name} has no {', '.join(gone)} (it has {', '.join(df.columns) or 'no columns'})")
     if gaps:
         raise MissingColumnsError("; ".join(gaps))
 

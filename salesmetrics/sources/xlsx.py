@@ -51,9 +51,18 @@ def _column_index(ref: str) -> int:
     return n - 1
 
 
+#: Characters that XML does not allow are written as ``_x`` and four digits; text that looks so has its ``_`` written so.
+ENCODED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+TO_ENCODE = re.compile("[\x00-\x08\x0b-\x1f\ud800-\udfff\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+
+
+def _decoded(text: str) -> str:
+    return ENCODED.sub(lambda m: chr(int(m[1], 16)), text)
+
+
 def _text_of(el: ET.Element) -> str:
     """Concatenated text of every ``t`` element below ``el`` (plain or rich text)."""
-    return "".join(t.text or "" for t in el.iter(f"{MAIN}t"))
+    return _decoded("".join(t.text or "" for t in el.iter(f"{MAIN}t")))
 
 
 def _sheet_paths(z: zipfile.ZipFile) -> list[tuple[str, str]]:
@@ -68,7 +77,7 @@ def _sheet_paths(z: zipfile.ZipFile) -> list[tuple[str, str]]:
     sheets = wb.find(f"{MAIN}sheets")
     for i, s in enumerate(sheets if sheets is not None else []):
         rid = s.get(f"{REL}id")
-        out.append((s.get("name", ""), rels.get(rid, f"xl/worksheets/sheet{i + 1}.xml")))
+        out.append((_decoded(s.get("name", "")), rels.get(rid, f"xl/worksheets/sheet{i + 1}.xml")))
     return out
 
 
@@ -172,7 +181,7 @@ EXCEL_MAX_ROWS = 1_048_576
 
 
 def _esc(s: str) -> str:
-    return s.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;").replace('"', "&quot;")
+    return TO_ENCODE.sub(lambda m: f"_x{ord(m[0]):04X}_", s).replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;").replace('"', "&quot;")
 
 
 def _col_ref(i: int) -> str:
