@@ -13,27 +13,27 @@ from salesmetrics.session import saved
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones teach."""
+    """Keep documents in a language that the labelled ones teach; null texts and those without a letter go."""
     return language.keep_known_language(docs, language.train(docs))
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, repeated rows included; blank and null texts are one group."""
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_bits=4)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold benchmark passages."""
+    """Drop documents that hold benchmark passages; those without words stay."""
     return decontaminate.decontaminate(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents until each source has its share of words."""
+    """Repeat and sample whole documents until each source has its share of words; those without words are never taken."""
     return mixing.mixed_corpus(docs, mixing.label_weights(spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the mix into token files and list their documents."""
+    """Encode the mix into token files and list their documents, each repeat on its own."""
     return tokens.tokenized(docs)
 
 

@@ -11,7 +11,6 @@ driver from a bounded sample of about ``fit_rows`` rows a language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 #: Hashed n-gram features.
 FEATURES = 1 << 14
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +56,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 without letters or languages."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         used, counts = ngrams(text)
         p = self.probabilities(used, self.features(used, counts))
@@ -113,22 +111,22 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
     return int(out[-1]), out[:-1]
 
 
-def train(labelled: DataFrame, fit_rows: int = 600, languages: int = 300, epochs: int = 4, alpha: float = 1.0,
+def train(labelled: DataFrame, fit_rows: int = 600, epochs: int = 4, alpha: float = 1.0,
           l1: float = 0.002, l2: float = 0.01) -> LanguageModel:
     """Fit a model on ``labelled(text, lang)``; rows without a label or a letter are left out.
 
-    Statistics cover all rows. The weights see about ``fit_rows`` rows of each of the ``languages``
-    most frequent labels. A fifth of those rows is kept back for the temperature.
+    Every label is learnt. Statistics cover all rows; the weights see about ``fit_rows`` different texts of each
+    label, however often each is repeated. A fifth of those is kept back for the temperature.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
+    place = F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 62))
+    sizes = rows.select("lang", place.alias("place")).distinct().groupBy("lang").count().collect()  # one row a label
     names = sorted(r["lang"] for r in sizes)
     n, seen = document_frequencies(rows.select("text"))
     model = LanguageModel(names, np.log((1 + n) / (1 + seen)) + 1, np.zeros((FEATURES, len(names))))
     if not names:
         return model
     share = F.element_at(F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], fit_rows / r["count"])]), F.col("lang"))
-    place = F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 20))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -137,7 +135,7 @@ def train(labelled: DataFrame, fit_rows: int = 600, languages: int = 300, epochs
                                    pa.array([c.astype("<u4").tobytes() for _, c in found], pa.binary()), b.column(1), b.column(2)],
                                   names=["features", "counts", "lang", "place"])
 
-    sample = rows.where(F.coalesce(place < share * (1 << 20), F.lit(False))).select("text", "lang", place.alias("place")).mapInArrow(
+    sample = rows.where(place < share * float(1 << 62)).select("text", "lang", place.alias("place")).dropDuplicates(["lang", "place"]).mapInArrow(
         run, "features binary, counts binary, lang string, place long").toArrow()
     sample = sorted(zip(*(c.to_pylist() for c in sample.columns), strict=True), key=lambda r: (r[3] * 7919 % 1000003, r[2], r[0]))
     fitted = []
@@ -150,7 +148,10 @@ def train(labelled: DataFrame, fit_rows: int = 600, languages: int = 300, epochs
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs(doc_id, text)`` with lang_pred and score; the prediction sees the text alone."""
+    """(doc_id, text_hash, lang_pred, score) for every row of ``docs``, repeated ones too; the prediction sees the text alone.
+
+    Null texts and those without a letter are ``und`` with a score of 0.
+    """
     known, key = docs.sparkSession.sparkContext.broadcast(model), docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +170,10 @@ def held_out() -> F.Column:
 
 
 def keep_known_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.4) -> DataFrame:
-    """The rows of ``docs`` whose text is in a learnt language with at least ``least_score`` probability."""
+    """The rows of ``docs`` whose text is in a learnt language with at least ``least_score`` probability.
+
+    Null texts and those without a letter go; repeated rows stay or go together.
+    """
     known = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,18 +4,13 @@ Every source gets a budget of words. It is first used in whole epochs, all of
 its documents once each. What is left of the budget is filled by weighted
 sampling without replacement: each document draws an exponential key divided by
 its quality weight, and documents are taken in order of their keys until the
-budget is spent. The last one is taken in part.
+budget is spent. Word counts take the last one in part; the mixed corpus takes it whole or not at all.
 """
 
 from __future__ import annotations
 
-import re
-from itertools import islice
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from salesmetrics.llm.rows import join_rows
 
@@ -23,7 +18,6 @@ from salesmetrics.llm.rows import join_rows
 SLICES = 1 << 12
 MAX_EPOCHS = 3
 WEIGHTS = (5.0, 2.0, 1.0)
-WORD = r"[^\x20\x09-\x0D]+"
 
 
 def word_count() -> Column:
@@ -54,7 +48,7 @@ def budgets(sizes: list[tuple[str | None, int]], weights: tuple[float, ...] = WE
 
 
 def mix(docs: DataFrame, quality: DataFrame | None = None, weights: tuple[float, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
-    """(doc_id, text_hash, copy, size, source_size, target, epochs, part, taken) for every row of ``docs``.
+    """(doc_id, text_hash, source, copy, size, source_size, target, epochs, part, taken) for every row of ``docs``.
 
     ``epochs`` whole copies are taken, then the first ``part`` words of one more; ``taken`` has the
     words of all. ``quality(doc_id, weight)`` gives the sampling weights, 1 where it has none or none
@@ -92,28 +86,22 @@ def mix(docs: DataFrame, quality: DataFrame | None = None, weights: tuple[float,
     cut = rows.where(~whole & ~none).withColumn("before", F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0)))
     part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("before")))
     rows = rows.where(whole | none).withColumn("part", F.when(whole, F.col("size")).otherwise(0)).unionByName(cut.withColumn("part", part))
-    return rows.select("doc_id", "text_hash", "copy", "size", "source_size", "target", "epochs", "part",
+    return rows.select("doc_id", "text_hash", "source", "copy", "size", "source_size", "target", "epochs", "part",
                        (F.col("epochs") * F.col("size") + F.col("part")).alias("taken"))
 
 
-@F.pandas_udf(StringType())
-def first_words(texts: pd.Series, parts: pd.Series) -> pd.Series:
-    """Each text up to the end of its word number ``part``."""
-    ends = (next(islice(re.finditer(WORD, text), part - 1, None)).end() for text, part in zip(texts, parts, strict=True))
-    return pd.Series([text[:end] for text, end in zip(texts, ends, strict=True)], dtype=object)
-
-
 def mixed_corpus(docs: DataFrame, quality: DataFrame | None = None, weights: tuple[float, ...] = WEIGHTS, seed: int = 0) -> DataFrame:
-    """The mix itself: rows of ``docs``, repeated for every epoch, and the last of each source cut to its budget."""
-    whole_part = (F.col("part") == F.col("size")) & (F.col("part") > 0)
-    taken = mix(docs, quality, weights, seed).where("taken > 0").groupBy("doc_id", "text_hash").agg(
-        F.sum(F.col("epochs") + whole_part.cast("int")).cast("int").alias("copies"),
-        F.collect_list(F.when((F.col("part") > 0) & ~whole_part, F.col("part"))).alias("parts"))
-    rows = join_rows(docs, taken).dropDuplicates(["_id", "_hash"])
-    whole = rows.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
-    cut = rows.where(F.size("parts") > 0).select("row", F.explode("parts").alias("part"))
-    text = first_words("row.text", "part").alias("text")
-    return whole.unionByName(cut.select(*(text if c == "text" else F.col(f"row.`{c}`") for c in docs.columns)))
+    """The mix itself: rows of ``docs``, repeated for every epoch, all of them whole.
+
+    The last sampled document of a source is taken if that brings the source nearer to its target than leaving it
+    out. Null and blank texts have no words and are never taken. Of equal rows each is taken as often as its own
+    draw says; rows that share an id and text but not their source count for their own source.
+    """
+    taken = mix(docs, quality, weights, seed).where("taken > 0").groupBy("doc_id", "text_hash", "source").agg(
+        F.sum(F.col("epochs") + (2 * F.col("part") >= F.col("size")).cast("int")).cast("int").alias("copies"))
+    same_source = F.col("row.source").eqNullSafe(F.col("source"))
+    rows = join_rows(docs, taken).where(same_source & (F.col("copies") > 0)).dropDuplicates(["_id", "_hash", "source"])
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def label_weights(labels: DataFrame) -> DataFrame:

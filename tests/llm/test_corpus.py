@@ -248,6 +248,22 @@ def test_budgets_fill_up_to_three_epochs():
     assert mixing.budgets([]) == {} and mixing.budgets([("a", 0)]) == {"a": 0}
 
 
+def test_only_letters_make_a_language(spark):
+    model = language.train(frame(spark, [(i, t, lang, None) for i in range(20) for t, lang in ((f"the cat {i}", "en"), (f"die Katze {i}", "de"))]))
+    got = language.predict(frame(spark, [(1, "½", None, None), (2, "²² 12", None, None), (3, "the", None, None)]), model).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {1: "und", 2: "und", 3: "en"}
+
+
+def test_every_label_is_learnt_from_different_texts(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(language, "fit_temperature", lambda model, rows: fitted.extend(rows))
+    made = [(i, f"{chr(0x4e00 + n) * 5} {i}", f"l{n}", None) for n in range(320) for i in range(2)]
+    copies = [(i, "one text", "often", None) for i in range(900)] + [(i, f"word{i}", "often", None) for i in range(40)]
+    model = language.train(frame(spark, made + copies), fit_rows=20, epochs=1)
+    assert len(model.languages) == 321
+    assert 5 * len(fitted) < 320 * 2 + 60
+
+
 def test_mix_meets_its_targets(spark, docs, rows):
     quality = spark.createDataFrame([(3, 2.0), (3, 1.0), (6, None), (9, -1.0)], "doc_id long, weight double")
     got = mixing.mix(docs, quality)
@@ -260,8 +276,18 @@ def test_mix_meets_its_targets(spark, docs, rows):
     assert all(abs(r["sum(taken)"] - r.target) <= 1 for r in by_source)
     mixed = mixing.mixed_corpus(docs, quality)
     assert mixed.columns == docs.columns
-    words = sum(len([w for w in SPACE.split(r.text or "") if w]) for r in mixed.collect())
-    assert words == sum(r.taken for r in got.collect())
+    texts = {(r.doc_id, r.text, r.source) for r in docs.collect()}
+    assert all((r.doc_id, r.text, r.source) in texts for r in mixed.collect())  # whole documents of their own source
+    sizes = {r.source: (r.target, r.most) for r in got.groupBy("source", "target").agg({"size": "max"}).toDF("source", "target", "most").collect()}
+    words = dict.fromkeys(sizes, 0)
+    for r in mixed.collect():
+        words[r.source] += len([w for w in SPACE.split(r.text or "") if w])
+    assert all(abs(words[name] - target) <= most / 2 + 1 for name, (target, most) in sizes.items())
+
+
+def test_mix_keeps_sources_of_equal_texts_apart(spark):
+    got = mixing.mixed_corpus(frame(spark, [(1, "a b c d", None, "s1"), (1, "a b c d", None, "s2"), (2, "x y", None, "s1")]), weights=(1.0,)).collect()
+    assert {r.source for r in got if r.doc_id == 1} == {"s1", "s2"}
 
 
 def test_repeated_lines(spark, docs, rows):
