@@ -3,6 +3,7 @@
 from salesmetrics.functions.amounts import (
     AMOUNT_TYPE,
     amount_is_number,
+    number_value,
     parse_amount,
     revenue_amount,
     revenue_value,
@@ -24,6 +25,7 @@ from salesmetrics.functions.ratios import growth_pct, guarded_ratio, unguarded_r
 __all__ = [
     "AMOUNT_TYPE",
     "amount_is_number",
+    "number_value",
     "parse_amount",
     "revenue_amount",
     "revenue_value",

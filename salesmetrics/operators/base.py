@@ -36,7 +36,7 @@ from salesmetrics.functions import (
     budget_key,
     month_label,
     month_start,
-    parse_amount,
+    number_value,
     quarter_label,
     revenue_amount,
     revenue_value,
@@ -108,7 +108,7 @@ def dedupe_budgets(budgets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
         .groupBy(*scope, "seller_key")
         .agg(winner)
         .select(*scope, "seller_key", "w.row_ord", "w.budget_text")
-        .withColumn("budget", parse_amount("budget_text"))
+        .withColumn("budget", number_value("budget_text"))
     )
 
 

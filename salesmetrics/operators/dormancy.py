@@ -32,8 +32,8 @@ HOLDOUT_BUCKETS = 5  # one in five pairs, chosen by hash, is held out
 
 @dataclass
 class DormancyModel:
-    model: PipelineModel
-    holdout_auc: float
+    model: PipelineModel | None
+    holdout_auc: float | None
     training_pairs: int
 
 
@@ -102,12 +102,16 @@ def _holdout(df: DataFrame, keys: list[str]) -> F.Column:
 def fit_dormancy(days: DataFrame, keys: list[str], horizon_days: int = DEFAULT_HORIZON_DAYS) -> DormancyModel:
     """Fit on four fifths of the labelled pairs and measure AUC on the rest.
 
+    Nothing can be learnt from a history in which no pair, or every pair, went dormant: then there is no model.
+
     The labelled set is saved once, since the scaler, the regression and the
     evaluation each read it.
     """
     data = saved(training_set(days, keys, horizon_days), "dormancy_training")
     train = data.where(~_holdout(data, keys))
     test = data.where(_holdout(data, keys))
+    if train.select("label").distinct().count() < 2:
+        return DormancyModel(model=None, holdout_auc=None, training_pairs=train.count())
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw", handleInvalid="keep"),
@@ -123,8 +127,10 @@ def fit_dormancy(days: DataFrame, keys: list[str], horizon_days: int = DEFAULT_H
 
 
 def score_pairs(days: DataFrame, keys: list[str], fitted: DormancyModel) -> DataFrame:
-    """Probability of going dormant for every pair as it stands on the latest day."""
+    """Probability of going dormant for every pair as it stands on the latest day; null without a model."""
     feats = pair_features(days, keys, days.agg(F.max("day")).scalar())
+    if fitted.model is None:
+        return feats.select(*keys, "customer_no", *FEATURES, *(F.lit(None).cast("double").alias(c) for c in ("dormancy_probability", "holdout_auc")))
     scored = fitted.model.transform(feats)
     return scored.select(
         *keys,

@@ -19,7 +19,7 @@ from salesmetrics.functions import (
     amount_is_number,
     month_label,
     month_start,
-    parse_amount,
+    number_value,
     quarter_label,
     quarter_start,
     revenue_amount,
@@ -180,7 +180,7 @@ def budget_quality(budgets: DataFrame) -> DataFrame:
         # count_distinct of a struct counts a null text as a value of its own
         F.count_distinct(F.struct("budget_text")).alias("texts"),
     )
-    amount = parse_amount(F.col("w.budget_text"))
+    amount = number_value(F.col("w.budget_text"))
     issues = F.array(
         F.when(amount.isNull(), F.lit("unreadable")),
         F.when(amount == 0, F.lit("zero")),

@@ -116,21 +116,21 @@ def reactivation_by_month_end(
     Each seller-customer pair is carried through every month of the base from
     its first purchase on, with revenue and last purchase up to that month.
     The quantile is then judged per (month, seller), and dormancy against the
-    latest timestamp up to that month.  The running pair x month state is
-    saved to the checkpoint folder (an eager job) because the ranking reads it
-    twice.
+    latest timestamp up to that month.  The transactions are scanned once, for
+    their pair x month sums.  Those and the running state are saved to the
+    checkpoint folder (eager jobs), since later steps read both several times.
     """
-    spelled = p.raw.where(F.col("customer_no").isNotNull()).groupBy(
-        *p.scope, "seller", "customer_no", month_start("op_ts").alias("month_start")
-    ).agg(F.sum(revenue_amount("revenue")).alias("rev"), F.max("op_ts").alias("last"))
+    spelled = p.raw.groupBy(*p.scope, "seller", "customer_no", month_start("op_ts").alias("month_start")).agg(
+        F.sum(revenue_amount("revenue")).alias("rev"), F.max("op_ts").alias("last"))
     pair_keys = [*p.keys, "customer_no"]
-    pair_month = (
+    cells = saved(
         spelled.withColumn("seller_key", seller_key("seller"))
         .groupBy(*pair_keys, "month_start")
-        .agg(F.sum("rev").alias("rev"), F.max("last").alias("last"))
+        .agg(F.sum("rev").alias("rev"), F.max("last").alias("last")),
+        "pair_months",
     )
-    firsts = p.seller_customer().select(*pair_keys, F.trunc(F.to_date("first_purchase"), "month").alias("month_start"))
-    grid = month_grid(p.seller_month(), pair_keys, list(p.scope), firsts)
+    pair_month = cells.where(F.col("customer_no").isNotNull())
+    grid = month_grid(cells, pair_keys, list(p.scope), pair_month)
     filled = grid.join(pair_month, [*pair_keys, "month_start"], "left")
     w = Window.partitionBy(*pair_keys).orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
     # The running state is read twice by the ranking; saving it cuts the lineage to the facts.
@@ -148,9 +148,8 @@ def reactivation_by_month_end(
         Window.unboundedPreceding, 0
     )
     as_of = (
-        p.seller_month()
-        .groupBy(*p.scope, "month_start")
-        .agg(F.max("max_op_ts").alias("m"))
+        cells.groupBy(*p.scope, "month_start")
+        .agg(F.max("last").alias("m"))
         .select(*p.scope, "month_start", F.max("m").over(mw).alias("as_of"))
     )
     month_keys = [*p.scope, "month_start", "seller_key"]

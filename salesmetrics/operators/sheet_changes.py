@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmetrics.functions import parse_amount
+from salesmetrics.functions import number_value
 from salesmetrics.functions.keys import budget_key, site_key
 
 
@@ -35,7 +35,7 @@ def seller_sheet_changes(site_uploads: DataFrame, budget_uploads: DataFrame) ->
     Of a seller's rows in one sheet the first counts. Places are compared as typed, budgets as numbers.
     """
     places = _changes(site_uploads, site_key("seller_label"), F.struct("city", "region"))
-    amounts = _changes(budget_uploads, budget_key("seller_label"), F.struct(parse_amount("budget").cast("double").alias("budget")))
+    amounts = _changes(budget_uploads, budget_key("seller_label"), F.struct(number_value("budget").alias("budget")))
     columns = ("city", "region", "budget")
 
     def shaped(df: DataFrame, sheet: str) -> DataFrame:

@@ -33,6 +33,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from salesmetrics.sources.files import list_files, read_file
 from salesmetrics.sources.xlsx import Sheet, UnreadableWorkbook, parse_date_cell, read_workbook
 
 # Required sheets and their required row-1 headers, in check order (exact, case-sensitive).
@@ -145,10 +146,16 @@ def relative_name(path: Column, folder: str) -> Column:
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """(file_name, content) of every file at any depth of ``folder``, named by its path below it.
 
-    Spark itself leaves out files and folders whose names start with ``_`` or ``.``.
+    Names are listed on Spark's driver, as for any file source, and files are read on the executors. Unlike
+    Spark's own sources, this one also takes names that start with ``_`` or ``.``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return files.select(relative_name(F.col("path"), folder).alias("file_name"), "content")
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name in batch["file_name"]:
+                yield pd.DataFrame({"file_name": [name], "content": [read_file(folder, name)]})
+
+    names = spark.createDataFrame([(f.name,) for f in list_files(folder)], "file_name string")
+    return names.repartition("file_name").mapInPandas(read, "file_name string, content binary")
 
 
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:

@@ -13,8 +13,10 @@ import io
 import math
 import re
 import zipfile
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import IO
 from xml.etree import ElementTree as ET
 
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -88,41 +90,64 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return [_text_of(si) for si in root.iter(f"{MAIN}si")]
 
 
-def _read_sheet(data: bytes, strings: list[str]) -> Sheet:
-    rows: Sheet = {}
-    root = ET.fromstring(data)
-    data_el = root.find(f"{MAIN}sheetData")
-    if data_el is None:
-        return rows
-    next_row = 1
-    for row in data_el.iter(f"{MAIN}row"):
-        r = int(row.get("r") or next_row)
+def sheet_rows(part: IO[bytes], strings: list[str]) -> Iterator[tuple[int, dict[int, Cell]]]:
+    """(row number, cells) of every row with a non-empty cell, in file order.
+
+    Rows are parsed one after another and forgotten, so a sheet of any length takes the memory of one row.
+    """
+    next_row, sheet = 1, None
+    for event, el in ET.iterparse(part, ("start", "end")):
+        if event == "start":
+            sheet = el if el.tag == f"{MAIN}sheetData" else sheet
+            continue
+        if el.tag != f"{MAIN}row" or sheet is None:
+            continue
+        r = int(el.get("r") or next_row)
         next_row = r + 1
-        cells: dict[int, Cell] = {}
-        next_col = 0
-        for c in row.iter(f"{MAIN}c"):
-            ref = c.get("r")
-            col = _column_index(ref) if ref else next_col
-            next_col = col + 1
-            kind = c.get("t", "n")
-            v = c.find(f"{MAIN}v")
-            if kind == "inlineStr":
-                is_el = c.find(f"{MAIN}is")
-                text = _text_of(is_el) if is_el is not None else None
-                number = False
-            elif v is None or v.text is None:
-                text, number = None, False
-            elif kind == "s":
-                text, number = strings[int(v.text)], False
-            elif kind == "n":
-                text, number = v.text, True
-            else:  # str, b, e, d: stored as text
-                text, number = v.text, False
-            if text is not None and text != "":
-                cells[col] = Cell(text, number)
-        if cells:
-            rows[r] = cells
-    return rows
+        if cells := _row_cells(el, strings):
+            yield r, cells
+        sheet.clear()
+
+
+def _row_cells(row: ET.Element, strings: list[str]) -> dict[int, Cell]:
+    cells: dict[int, Cell] = {}
+    next_col = 0
+    for c in row.iter(f"{MAIN}c"):
+        ref = c.get("r")
+        col = _column_index(ref) if ref else next_col
+        next_col = col + 1
+        kind = c.get("t", "n")
+        v = c.find(f"{MAIN}v")
+        if kind == "inlineStr":
+            is_el = c.find(f"{MAIN}is")
+            text = _text_of(is_el) if is_el is not None else None
+            number = False
+        elif v is None or v.text is None:
+            text, number = None, False
+        elif kind == "s":
+            text, number = strings[int(v.text)], False
+        elif kind == "n":
+            text, number = v.text, True
+        else:  # str, b, e, d: stored as text
+            text, number = v.text, False
+        if text is not None and text != "":
+            cells[col] = Cell(text, number)
+    return cells
+
+
+def stream_sheet(content: bytes | IO[bytes], wanted: str) -> Iterator[tuple[int, dict[int, Cell]]]:
+    """The rows of one sheet, as :func:`sheet_rows` has them; no other sheet is parsed."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content) as z:
+            paths = dict(reversed(_sheet_paths(z)))
+            if wanted not in paths:
+                raise UnreadableWorkbook(f"there is no sheet {wanted!r}, only {[*paths][::-1]}")
+            with z.open(paths[wanted]) as part:
+                yield from sheet_rows(part, _shared_strings(z))
+    except UnreadableWorkbook:
+        raise
+    except Exception as e:  # as in read_workbook
+        raise UnreadableWorkbook(f"{type(e).__name__}: {e}") from e
 
 
 def read_workbook(content: bytes, wanted: set[str] | None = None) -> tuple[list[str], dict[str, Sheet]]:
@@ -134,7 +159,8 @@ def read_workbook(content: bytes, wanted: set[str] | None = None) -> tuple[list[
         sheets = {}
         for name, path in paths:
             if (wanted is None or name in wanted) and name not in sheets:
-                sheets[name] = _read_sheet(z.read(path), strings)
+                with z.open(path) as part:
+                    sheets[name] = dict(sheet_rows(part, strings))
         return [n for n, _ in paths], sheets
     except Exception as e:  # a damaged or encrypted file can fail anywhere in zlib, zipfile or the XML parser
         raise UnreadableWorkbook(f"{type(e).__name__}: {e}") from e

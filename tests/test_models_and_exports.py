@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fixtures import edge_inputs
 from salesmetrics import queries as q
 from salesmetrics.functions.sheets import number_repeats
 from salesmetrics.operators import dormancy
@@ -39,6 +40,15 @@ def test_seller_workbooks_round_trip(spark, sf0001):
     assert [g[1] for g in got] == pytest.approx([w[1] for w in want])
 
 
+def test_no_model_without_both_outcomes(spark):
+    p = prepare_sales(edge_inputs(spark))
+    for days in (dormancy.pair_days(p).where("day < '2025-01-20'"), dormancy.pair_days(p).limit(0)):
+        fitted = dormancy.fit_dormancy(days, p.keys)
+        scored = dormancy.score_pairs(days, p.keys, fitted)
+        assert fitted.model is None and scored.count() == days.select(*p.keys, "customer_no").distinct().count()
+        assert scored.where("dormancy_probability IS NOT NULL").count() == 0
+
+
 def test_region_sheet_names_match_brute_force(spark, sf001):
     got = {(r["region"], r["seller_key"]): r["sheet_name"] for r in q.report_sheet_names(spark, sf001).collect()}
     base = q.merged_base(spark, sf001).where(F.col("region").isNotNull()).select("region", "seller_key").distinct()
