@@ -8,18 +8,25 @@ an item is a hit, as is any whole shorter item.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from salesmetrics.llm.rows import join_rows
+from salesmetrics.session import saved
 
 #: Benchmark text that one automaton takes; a larger benchmark is matched in several passes.
 BLOCK_CHARS = 8_000_000
+#: Words, and the runs of them that are cut out.
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+PASSAGES = "array<struct<start: long, length: long>>"
 #: Lower-cases A-Z and turns every ASCII byte that is neither a digit nor a letter into a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -178,6 +185,42 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_i
     return join_rows(docs, bad, "left_anti").select("row.*")
 
 
+def benchmark_passages(found: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, start, length): the unbroken runs of hit words in :func:`benchmark_hits`, repeated rows once."""
+    places = found.select("doc_id", "text_hash", F.posexplode(F.array_sort("hits")).alias("place", "word")).distinct()
+    return places.groupBy("doc_id", "text_hash", (F.col("word") - F.col("place")).alias("run")).agg(
+        F.min("word").alias("start"), F.count("*").alias("length")).drop("run")
+
+
+@F.pandas_udf(StringType())
+def cut_words(texts: pd.Series, passages: pd.Series) -> pd.Series:
+    """Each text without the given (start, length) runs of words; what stands between other words stays."""
+    def cut(text: str, runs: list[dict[str, int]]) -> str:
+        places, out, at = [m.span() for m in WORD.finditer(text)], [], 0
+        for start, length in sorted((r["start"], r["length"]) for r in runs):
+            out.append(text[at:places[start][0]])
+            at = places[start + length - 1][1]
+        return "".join([*out, text[at:]])
+
+    return pd.Series([text if runs is None else cut(text, runs) for text, runs in zip(texts, passages, strict=True)], dtype=object)
+
+
+def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, longest: int = 12, one_in: int = 20) -> DataFrame:
+    """The rows of ``docs`` without benchmark passages of over ``longest`` words.
+
+    Documents in which all passages together cover one word in ``one_in`` or more go whole. Shorter passages in
+    the others stay, as do texts without words. All columns are kept, and repeated rows are treated alike.
+    """
+    found = saved(benchmark_hits(docs, benchmark, window).where(F.size("hits") > 0), "benchmark_hits")
+    bad = found.where(is_contaminated(one_in)).select("doc_id", "text_hash", F.lit(None).cast(PASSAGES).alias("passages"))
+    long = benchmark_passages(found.where(~is_contaminated(one_in))).where(F.col("length") > longest)
+    long = long.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "length")).cast(PASSAGES).alias("passages"))
+    marked = join_rows(docs, long.unionByName(bad.distinct()).withColumn("marked", F.lit(True)), "left")
+    kept = marked.where(F.col("marked").isNull() | F.col("passages").isNotNull())
+    text = cut_words("row.text", "passages").alias("text")
+    return kept.select(*(text if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
+
+
 def benchmark_contamination(spark, data_dir: str) -> DataFrame:
     """Benchmark overlap of every document: 13-word windows, contaminated from a twentieth of the words."""
     found = benchmark_hits(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

@@ -248,6 +248,19 @@ def test_budgets_fill_up_to_three_epochs():
     assert mixing.budgets([]) == {} and mixing.budgets([("a", 0)]) == {"a": 0}
 
 
+def test_long_benchmark_passages_are_cut_out(spark):
+    """Words of the item are numbered, so that each place is known. All texts are made up."""
+    item, other = " ".join(f"Q{i}" for i in range(40)), lambda n, c: " ".join(f"{c}{i}" for i in range(n))
+    inside = f"{other(500, 'a')} -- Q3, " + "; ".join(f"q{i}" for i in range(4, 20)) + f"! {other(500, 'b')}"
+    rows = [(1, inside, "en", "s"), (1, inside, "en", "s"), (2, other(9, "c") + " " + item, "en", "s"), (3, other(30, "d"), "en", "s"), (4, None, None, None)]
+    benchmark = spark.createDataFrame([(1, item)], "item_id int, text string")
+    got = decontaminate.remove_passages(frame(spark, rows), benchmark)
+    assert got.columns == frame(spark, rows).columns
+    short = f"{other(500, 'a')} -- ! {other(500, 'b')}"
+    assert sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == [(1, short), (1, short), (3, rows[3][1]), (4, None)]
+    assert {r.text for r in decontaminate.remove_passages(frame(spark, rows[:1]), benchmark, longest=17).collect()} == {inside}
+
+
 def test_only_letters_make_a_language(spark):
     model = language.train(frame(spark, [(i, t, lang, None) for i in range(20) for t, lang in ((f"the cat {i}", "en"), (f"die Katze {i}", "de"))]))
     got = language.predict(frame(spark, [(1, "½", None, None), (2, "²² 12", None, None), (3, "the", None, None)]), model).collect()
