@@ -15,7 +15,6 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import edge_inputs
 from salesmetrics import queries as q
 from salesmetrics.operators import active, branch_lists, name_match, restatements, series, top_summary
 from salesmetrics.operators.base import prepare_sales
@@ -193,31 +192,36 @@ def test_summaries_of_few_customers_send_no_customer_rows(spark):
 
 
 def test_readers_see_whole_versions(spark, monkeypatch):
-    store, p = work_dir(spark, "versions_test"), prepare_sales(edge_inputs(spark))
+    """With reports of two tables, which break off after the first one when told to."""
+    store, breaks = work_dir(spark, "versions_test"), []
+
+    def write_report(spark, p, folder):
+        for name in ("monthly_total", "monthly_region"):
+            spark.range(p).write.parquet(f"{folder}/{name}")
+            if breaks:
+                raise OSError("the cluster went away")
+        return spark.createDataFrame([(1, "monthly_total", p), (2, "monthly_region", p)], "position int, table_name string, row_count long")
+
+    monkeypatch.setattr(versions, "write_report", write_report)
+
+    def seen(version=None):
+        return [versions.read_published(spark, store, name, version).count() for name in ("monthly_total", "monthly_region")]
+
     with pytest.raises(versions.NoSuchVersion):
-        versions.read_published(spark, store, "monthly_total")
-    versions.publish_report(spark, p, store, 2024)
-    first = versions.read_published(spark, store, "monthly_total").count()
-    smaller = edge_inputs(spark)
-    smaller = prepare_sales(SalesInputs(smaller.operations.where("op_ts < '2025-02-01'"), smaller.sites, smaller.budgets))
-
-    def broken(*args, **kwargs):
-        versions_report(*args, **kwargs)
-        raise OSError("the cluster went away")
-
-    versions_report = versions.write_report
-    monkeypatch.setattr(versions, "write_report", broken)
+        seen()
+    versions.publish_report(spark, 5, store, 2024)
+    breaks.append(True)
     with pytest.raises(OSError):
-        versions.publish_report(spark, smaller, store, 2025)  # all tables written, none published
-    assert versions.read_published(spark, store, "monthly_total").count() == first
-    monkeypatch.setattr(versions, "write_report", versions_report)
-    versions.publish_report(spark, smaller, store, 2025)
-    assert versions.read_published(spark, store, "monthly_total").count() == 1
-    assert versions.read_published(spark, store, "monthly_total", 2024).count() == first
-    versions.publish_report(spark, smaller, store, 2024)  # replaces that version alone
-    listed = versions.published_versions(spark, store).groupBy("version").count().collect()
-    assert sorted(map(tuple, listed)) == [(2024, 12), (2025, 12)]
-    assert versions.read_published(spark, store, "monthly_total", 2024).count() == 1
+        versions.publish_report(spark, 7, store, 2025)
+    assert seen() == [5, 5]
+    breaks.clear()
+    versions.publish_report(spark, 7, store, 2025)
+    assert seen() == [7, 7] and seen(2024) == [5, 5]
+    versions.publish_report(spark, 3, store, 2024)  # replaces that version alone
+    assert seen() == [7, 7] and seen(2024) == [3, 3]
+    listed = versions.published_versions(spark, store).collect()
+    assert sorted((r.version, r.table_name, r.row_count) for r in listed) == [
+        (2024, "monthly_region", 3), (2024, "monthly_total", 3), (2025, "monthly_region", 7), (2025, "monthly_total", 7)]
 
 
 def test_yearly_versions(spark, sf0001):
