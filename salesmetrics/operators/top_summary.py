@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ from salesmetrics.operators.base import PreparedSales
 from salesmetrics.session import saved
 
 SIZE = 2048
+#: Rows that a task sums at a time.
+BLOCK_ROWS = 200_000
 #: Summaries that meet in one task when they are merged.
 FAN_IN = 64
 SUMMARY = "customers binary, gained binary, refunded binary, gain_off double, refund_off double, total double"
@@ -45,6 +48,19 @@ def summarized(customers: np.ndarray, gained: np.ndarray, refunded: np.ndarray,
     return known[kept], gained[kept], refunded[kept], gain_off, refund_off
 
 
+def gathered(batches: Iterator[pa.RecordBatch], rows: int = BLOCK_ROWS) -> Iterator[pd.DataFrame]:
+    """The batches put together to blocks of about ``rows`` rows, so that each seller is summed once a block."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.Table.from_batches(held).to_pandas()
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held).to_pandas()
+
+
 def customer_summaries(p: PreparedSales, size: int = SIZE) -> DataFrame:
     """One summary for each seller, merged from those of all tasks."""
     keys, key_columns = p.keys, ", ".join(f"{k} string" for k in p.keys)
@@ -57,10 +73,10 @@ def customer_summaries(p: PreparedSales, size: int = SIZE) -> DataFrame:
 
     names = [*keys, *(c.split()[0] for c in SUMMARY.split(", "))]
 
-    def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple, tuple] = {}
-        for batch in batches:
-            for own, rows in batch.groupby(keys, sort=False):
+        for block in gathered(batches):
+            for own, rows in block.groupby(keys, sort=False):
                 amounts = rows["amount"].to_numpy()
                 parts = [(rows["customer_no"].to_numpy(), np.maximum(amounts, 0), np.maximum(-amounts, 0), 0.0, 0.0)]
                 total = float(amounts.sum())
@@ -68,7 +84,9 @@ def customer_summaries(p: PreparedSales, size: int = SIZE) -> DataFrame:
                     parts.append(read(held[own]))
                     total += held[own][-1]
                 held[own] = row(own, parts, total)
-        yield pd.DataFrame([*held.values()], columns=names)
+        if held:
+            fields = [*((c, pa.string()) for c in keys), *((c, pa.binary()) for c in names[len(keys):-3]), *((c, pa.float64()) for c in names[-3:])]
+            yield pa.record_batch([pa.array(c, kind) for c, (_, kind) in zip(zip(*held.values(), strict=True), fields, strict=True)], schema=pa.schema(fields))
 
     def read(summary: tuple) -> tuple:
         customers, gained, refunded, gain_off, refund_off, _ = summary[len(keys):]
@@ -81,7 +99,7 @@ def customer_summaries(p: PreparedSales, size: int = SIZE) -> DataFrame:
     schema = f"{key_columns}, {SUMMARY}"
     sales = p.raw.where(F.col("customer_no").isNotNull()).select(
         *p.scope, seller_key("seller").alias("seller_key"), F.col("customer_no").cast("long").alias("customer_no"), revenue_value("revenue").alias("amount"))
-    found = sales.mapInPandas(collect, schema)
+    found = sales.mapInArrow(collect, schema)
     # a seller's summaries first merge in many groups, so that no task gets those of all others
     found = found.withColumn("part", F.pmod(F.spark_partition_id(), F.lit(FAN_IN)))
     found = found.groupBy(*keys, "part").applyInPandas(merge, schema)
