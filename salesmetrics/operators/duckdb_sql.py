@@ -595,6 +595,18 @@ SELECT seller_key, month, months_with_data, acc / months_with_data * 12 AS annua
        ({_div('acc / months_with_data * 12', 'actual')} - 1) * 100 AS pct_error
 FROM t"""
 
+DORMANCY_ALERTS_SQL = PREFIX + """
+, buys AS (SELECT seller_key, customer_no, op_ts, sum(amount) AS amount FROM ops WHERE customer_no IS NOT NULL GROUP BY ALL),
+seen AS (
+  SELECT *, op_ts + INTERVAL 720 HOUR AS alert_at, lead(op_ts) OVER w AS returned_at, sum(amount) OVER w AS total
+  FROM buys WINDOW w AS (PARTITION BY seller_key, customer_no ORDER BY op_ts)
+),
+alerts AS (SELECT * FROM seen WHERE alert_at <= (SELECT max(op_ts) FROM ops) AND (returned_at IS NULL OR returned_at > alert_at))
+SELECT a.seller_key, a.customer_no, a.op_ts AS last_purchase, a.alert_at, a.returned_at, CAST(a.total AS DOUBLE) AS total_revenue,
+       count(*) FILTER (WHERE s.total > a.total) <= (count(*) - 1) * 0.2 AS high_value
+FROM alerts a JOIN seen s ON s.seller_key = a.seller_key AND s.op_ts <= a.alert_at AND (s.returned_at IS NULL OR s.returned_at > a.alert_at)
+GROUP BY a.seller_key, a.customer_no, a.op_ts, a.alert_at, a.returned_at, a.total"""
+
 
 def _collect() -> dict[str, str]:
     out = {}
