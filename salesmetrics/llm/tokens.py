@@ -33,6 +33,8 @@ from salesmetrics.session import saved, work_dir
 
 #: Bytes of ids after which a task starts its next shard file.
 SHARD_BYTES = 64_000_000
+#: Documents after which it does so, however short they are.
+SHARD_DOCUMENTS = 1_000_000
 #: Encoded words that a worker remembers: the first ones that it meets, which hold the common ones.
 REMEMBERED = 1_000_000
 RECORD = np.dtype([("doc_id", "<i8"), ("null", "u1"), ("start", "<u8"), ("tokens", "<u8")])
@@ -141,10 +143,19 @@ def perfect_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return seeds, slots
 
 
-def slot_of(seeds: np.ndarray, key: np.ndarray) -> int:
-    """The slot that a hash of :func:`perfect_hash` gives to a key."""
-    seed = int(seeds[int(mix(key, 2) % np.uint64(len(seeds)))])
-    return -1 - seed if seed < 0 else int(mix(key, seed) % np.uint64(len(seeds)))
+def bucket_of(keys: np.ndarray, n: int) -> np.ndarray:
+    """Which of the ``n`` seeds of a perfect hash is that of each key."""
+    return (mix(keys, 2) % np.uint64(n)).astype(np.int64)
+
+
+def slot_by(seeds: np.ndarray, keys: np.ndarray, n: int) -> np.ndarray:
+    """The slot of each key, given its own seed."""
+    return np.where(seeds < 0, -1 - seeds, (mix(keys, seeds) % np.uint64(n)).astype(np.int64))
+
+
+def slot_of(seeds: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The slots that a hash of :func:`perfect_hash` gives to keys."""
+    return slot_by(seeds[bucket_of(keys, len(seeds))], keys, len(seeds))
 
 
 def _store(path: str) -> tuple[pafs.FileSystem, str]:
@@ -176,34 +187,62 @@ class Shard:
 
     def __init__(self, path: str) -> None:
         fs, name = _store(path)
-        self.file = fs.open_input_file(name)
+        self.path, self.file = path, fs.open_input_file(name)
         end = self.file.size() - FOOTER.itemsize
         footer = np.frombuffer(self.file.read_at(FOOTER.itemsize, end), FOOTER)[0]
         if footer["magic"] != MAGIC:
             raise ValueError(f"{path} is not a token shard")
-        self.dtype, at, parts = np.dtype(f"<u{footer['width']}"), int(footer["id_bytes"]), []
+        self.dtype, at, self.parts = np.dtype(f"<u{footer['width']}"), int(footer["id_bytes"]), {}
         for name, kind in (("records", RECORD), ("slots", SLOT), ("seeds", np.dtype("<i8"))):
-            size = int(footer[name]) * kind.itemsize
-            parts.append(np.frombuffer(self.file.read_at(size, at), kind))
-            at += size
-        self.records, self.slots, self.seeds = parts
+            self.parts[name] = kind, at, int(footer[name])
+            at += int(footer[name]) * kind.itemsize
+
+    def part(self, name: str, first: int = 0, count: int | None = None) -> np.ndarray:
+        """``count`` entries of the records, slots or seeds, or all from ``first`` on."""
+        kind, at, size = self.parts[name]
+        count = size - first if count is None else count
+        return np.frombuffer(self.file.read_at(count * kind.itemsize, at + first * kind.itemsize), kind)
 
-    def ids(self, record: int) -> np.ndarray:
-        """The token ids of one document, by its place in the shard."""
-        r, width = self.records[record], self.dtype.itemsize
-        return np.frombuffer(self.file.read_at(int(r["tokens"]) * width, int(r["start"]) * width), self.dtype)
+    def ids(self, record: np.void) -> np.ndarray:
+        """The token ids of a record's document."""
+        width = self.dtype.itemsize
+        return np.frombuffer(self.file.read_at(int(record["tokens"]) * width, int(record["start"]) * width), self.dtype)
 
     def find(self, doc_id: int | None) -> list[np.ndarray]:
-        """The token ids of each document with this id; none if the shard has no such id."""
-        if not len(self.seeds):
+        """The token ids of each document with this id; none if the shard has no such id.
+
+        It reads one seed, one slot and the id's own records, however many documents the shard has.
+        """
+        size = self.parts["seeds"][2]
+        if not size:
+            return []
+        key = doc_keys(np.array([doc_id or 0]), np.array([doc_id is None]))
+        seed = self.part("seeds", int(bucket_of(key, size)[0]), 1)
+        slot = self.part("slots", int(slot_by(seed, key, size)[0]), 1)
+        if slot["fingerprint"][0] != mix(key, 0).astype(np.uint32)[0]:
             return []
-        key = doc_keys(np.array([doc_id or 0]), np.array([doc_id is None]))[0]
-        slot = self.slots[slot_of(self.seeds, key)]
-        first = self.records[slot["record"]]
-        if slot["fingerprint"] != np.uint32(mix(key, 0) & np.uint64(0xFFFFFFFF)) or bool(first["null"]) != (doc_id is None) or int(
-                first["doc_id"]) != (doc_id or 0):
+        own = self.part("records", int(slot["record"][0]), int(slot["records"][0]))
+        if bool(own["null"][0]) != (doc_id is None) or int(own["doc_id"][0]) != (doc_id or 0):
             return []
-        return [self.ids(int(slot["record"]) + i) for i in range(int(slot["records"]))]
+        return [self.ids(r) for r in own]
+
+    def indexed(self) -> np.ndarray:
+        """The number of every record in turn, as the index finds it by its doc_id."""
+        records, slots = self.part("records"), self.part("slots")
+        named = records[["doc_id", "null"]]
+        own = named[np.flatnonzero(np.concatenate([[True], named[1:] != named[:-1]]))] if len(named) else named
+        if len(own) != len(slots):
+            raise ValueError(f"{self.path}: the index has {len(slots)} ids, the shard {len(own)}")
+        if not len(own):
+            return np.zeros(0, np.int64)
+        keys = doc_keys(own["doc_id"], own["null"])
+        slot = slots[slot_of(self.part("seeds"), keys)]
+        count = slot["records"].astype(np.int64)
+        found = np.repeat(slot["record"] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        right = (slot["fingerprint"] == mix(keys, 0).astype(np.uint32)).all() and len(found) == len(records)
+        if not right or (named[found] != np.repeat(own, count)).any():
+            raise ValueError(f"{self.path}: the index misses documents")
+        return found
 
 
 def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int) -> DataFrame:
@@ -232,7 +271,7 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str, end_id
                 doc_ids.append(doc_id.as_py())
                 ids.append(tokens.encode(text.as_py() or "") + end)
                 held += len(ids[-1])
-                if held >= SHARD_BYTES:
+                if held >= SHARD_BYTES or len(ids) >= SHARD_DOCUMENTS:
                     close()
                     doc_ids, ids, held = [], [], 0
         if ids:
@@ -253,6 +292,7 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str, end_id
 def read_token_shards(manifest: DataFrame) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32, path, record) of every document in the shard files.
 
+    Each is found by its doc_id through the shard's index; an index that misses one is an error.
     ``start`` counts the ids of all documents before it. ``ids_crc32`` is taken over the ids as
     little-endian 32-bit integers.
     """
@@ -261,18 +301,26 @@ def read_token_shards(manifest: DataFrame) -> DataFrame:
         for b in batches:
             for path, start in zip(b.column(0).to_pylist(), b.column(1).to_pylist(), strict=True):
                 shard = Shard(path)
-                r = shard.records
-                crc = [zlib.crc32(shard.ids(i).astype("<u4").tobytes()) for i in range(len(r))]
+                found = shard.indexed()
+                r = shard.part("records")[found]
+                crc = [zlib.crc32(shard.ids(x).astype("<u4").tobytes()) for x in r]
                 yield pa.record_batch([
                     pa.array(r["doc_id"], mask=r["null"].astype(bool)), pa.array(r["start"].astype(np.int64) + start),
                     pa.array(r["tokens"].astype(np.int64)), pa.array(crc, pa.int64()), pa.array([path] * len(r), pa.string()),
-                    pa.array(range(len(r)), pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32", "path", "record"])
+                    pa.array(found, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32", "path", "record"])
 
     files = manifest.select("path", "start")
     return files.repartition(max(1, files.count()), "path").mapInArrow(
         run, "doc_id long, start long, n_tokens long, ids_crc32 long, path string, record long")
 
 
+def find_document(manifest: DataFrame, doc_id: int | None) -> list[np.ndarray]:
+    """The token ids of each document with this id. Only files whose range of ids holds it are opened."""
+    null_last = F.col("last_id").isNull()
+    holds = null_last if doc_id is None else (F.col("first_id") <= doc_id) & (null_last | (F.col("last_id") >= doc_id))
+    return [ids for r in manifest.where(holds).orderBy("start").select("path").collect() for ids in Shard(r.path).find(doc_id)]
+
+
 def tokenized(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 2) -> DataFrame:
     """Write ``docs`` as token shards in a new shared folder and list what the files hold.
 

@@ -206,7 +206,8 @@ def test_token_shards_round_trip(docs, rows, tokenizer_path, tmp_path, monkeypat
     listed = tokens.read_token_shards(manifest).collect()
     got, at = {}, 0
     for r in sorted(listed, key=lambda r: r.start):
-        ids = tokens.Shard(r.path).ids(r.record).tolist()
+        shard = tokens.Shard(r.path)
+        ids = shard.ids(shard.part("records", r.record, 1)[0]).tolist()
         assert (r.start, r.n_tokens, r.ids_crc32) == (at, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         got.setdefault(r.doc_id, []).append(ids)
         at += len(ids)
@@ -216,6 +217,31 @@ def test_token_shards_round_trip(docs, rows, tokenizer_path, tmp_path, monkeypat
     found = [x.tolist() for r in manifest.collect() for x in tokens.Shard(r.path).find(9)]
     assert sorted(found) == sorted(want[9])
     assert not any(tokens.Shard(r.path).find(77_777) for r in manifest.collect())
+    for doc_id, texts in want.items():
+        assert sorted(x.tolist() for x in tokens.find_document(manifest, doc_id)) == sorted(texts)
+    assert tokens.find_document(manifest, 77_777) == []
+
+
+def test_a_damaged_index_is_noticed(tmp_path):
+    path = str(tmp_path / "a.ids")
+    doc_ids = [*range(0, 300, 3), 297, None, None]
+    tokens.write_shard(path, doc_ids, [np.array([i], "<u2").tobytes() for i in range(len(doc_ids))], 2)
+    shard = tokens.Shard(path)
+    assert shard.indexed().tolist() == list(range(len(doc_ids)))
+    assert [x.tolist() for x in shard.find(297)] == [[99], [100]] and [x.tolist() for x in shard.find(None)] == [[101], [102]]
+    kind, at, size = shard.parts["seeds"]
+    with open(path, "r+b") as f:
+        f.seek(at)
+        f.write(bytes(size * kind.itemsize))
+    with pytest.raises(ValueError, match="misses documents"):
+        tokens.Shard(path).indexed()
+
+
+def test_shards_of_many_short_documents(spark, tokenizer_path, tmp_path, monkeypatch):
+    monkeypatch.setattr(tokens, "SHARD_DOCUMENTS", 4)
+    docs = spark.createDataFrame([(i, "") for i in range(10)], "doc_id long, text string").coalesce(1)
+    manifest = tokens.write_token_shards(docs, tokenizer_path, str(tmp_path / "ids"), 2)
+    assert manifest.count() >= 3 and tokens.read_token_shards(manifest).count() == 10
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 1000])
