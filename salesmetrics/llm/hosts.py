@@ -3,7 +3,9 @@
 Curated rules decide the pages that they fit. Those pages are also labelled outcomes from which
 every other host gets a reputation: the share of bad pages, as a beta posterior. Its prior comes from the registered
 domain, whose own prior comes from its suffix, and that one's from all pages. Few or no outcomes
-leave a host near its domain. A page is blocked if its host is bad beyond reasonable doubt.
+leave a host near its domain. Many pages of one member say little about the others, so they count for
+little in the prior, and doubt about a prior stays in what follows from it. A page is blocked if its
+host is bad beyond reasonable doubt.
 """
 
 from __future__ import annotations
@@ -27,8 +29,12 @@ class Rule(NamedTuple):
 
 RULES = (Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
          Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"))
-#: Endings below which owners register names, beside the last label alone.
-SHARED_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "co.nz", "com.br", "com.mx", "co.in", "com.cn")
+#: Labels below which owners register names when a country's two letters follow, as in co.uk; elsewhere they do so below the last label.
+SHARED_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "gv", "ltd", "mil", "ne", "net", "nom", "or", "org", "plc", "sch")
+#: Pages that a prior counts for where the outcomes can't tell.
+USUAL_STRENGTH = 2.0
+#: Members with outcomes from which on they can.
+ENOUGH_MEMBERS = 10
 
 
 def with_host_and_path(pages: DataFrame) -> DataFrame:
@@ -49,20 +55,29 @@ def longest_rule(rules: Sequence[Rule]) -> Column:
     return out
 
 
+def _outcomes(members: DataFrame, *names: str) -> DataFrame:
+    """Outcomes of the next level up. All pages of one member count for ``USUAL_STRENGTH + 1`` at most."""
+    worth = (USUAL_STRENGTH + 1) / (F.col("n") + USUAL_STRENGTH)
+    return members.groupBy(*names).agg(F.sum(F.col("bad") * worth).alias("bad"), F.sum(F.col("n") * worth).alias("n"))
+
+
 def _shrunk(level: DataFrame, parent: DataFrame, up: str) -> DataFrame:
     """Shares of bad pages of one level, each shrunk towards the mean of its parent.
 
-    ``level`` has (bad, n) and the parent's name ``up``. Adds ``strength``, the number of pages that the
-    prior counts for, and the posterior ``mean``. The strength follows from how much further the shares
-    lie from their priors than as many draws would; it is 10 where there is too little to tell.
+    ``level`` has (bad, n) and the parent's name ``up``. Adds the posterior ``mean`` and its ``variance``, which
+    includes the parent's as far as the mean rests on it. How many pages the prior counts for follows from
+    how much further the shares lie from their priors than as many draws would.
     """
-    rows = level.join(parent.select(up, F.col("mean").alias("prior")), up)
+    rows = level.join(parent.select(up, F.col("mean").alias("prior"), F.col("variance").alias("prior_variance")), up)
     spread = F.col("prior") * (1 - F.col("prior"))
-    seen, drawn, most = rows.where("n > 1").agg(
-        F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - F.col("prior"), F.lit(2))), F.sum(spread), F.sum(F.col("n") * spread)).first()
-    strength = 10.0 if not most or most <= drawn else min(1000.0, max(1.0, (most - drawn) / max(seen - drawn, 1e-9) - 1))
-    rows = rows.withColumn("strength", F.lit(strength))
-    return rows.withColumn("mean", (F.col("bad") + F.col("prior") * strength) / (F.col("n") + strength))
+    members, seen, drawn, most = rows.where("n > 1").agg(
+        F.count("*"), F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - F.col("prior"), F.lit(2))), F.sum(spread),
+        F.sum(F.col("n") * spread)).first()
+    told = members >= ENOUGH_MEMBERS and most > drawn
+    strength = min(1000.0, max(1.0, (most - drawn) / max(seen - drawn, 1e-9) - 1)) if told else USUAL_STRENGTH
+    mean, pages = (F.col("bad") + F.col("prior") * strength) / (F.col("n") + strength), F.col("n") + strength
+    return rows.withColumn("mean", mean).withColumn(
+        "variance", F.col("mean") * (1 - F.col("mean")) / (pages + 1) + F.pow(strength / pages, F.lit(2)) * F.col("prior_variance"))
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
@@ -71,19 +86,19 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     ``doubt`` is the posterior standard deviation. Without any outcome every host has a share of one half.
     """
     labels = F.split("host", r"\.")
-    shared = F.concat_ws(".", F.slice(labels, -2, 2)).isin(*SHARED_SUFFIXES)
+    shared = F.get(F.reverse(labels), F.lit(1)).isin(*SHARED_LABELS) & F.col("host").rlike(r"\.[a-z]{2}$")
     ending = lambda n: F.concat_ws(".", F.slice(labels, -n, n))
     domain = F.coalesce(F.nullif(F.when(shared, ending(3)).otherwise(ending(2)), F.lit("")), F.col("host"))
     hosts = saved(outcomes.groupBy("host").agg(F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad"), F.count("bad").alias("n"))
                   .select("host", domain.alias("domain"), F.when(shared, ending(2)).otherwise(ending(1)).alias("suffix"),
                           F.lit("").alias("all"), "bad", "n"), "hosts")
-    sums = F.sum("bad").alias("bad"), F.sum("n").alias("n")
-    found = hosts.groupBy("all").agg(*sums).withColumn("mean", (F.col("bad") + 1) / (F.col("n") + 2))
-    found = _shrunk(hosts.groupBy("suffix", "all").agg(*sums), found, "all")
-    found = _shrunk(hosts.groupBy("domain", "suffix").agg(*sums), found, "suffix")
-    found = _shrunk(hosts, found.select("domain", "mean"), "domain")
-    return found.select("host", F.col("mean").alias("bad_share"),
-                        F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("n") + F.col("strength") + 1)).alias("doubt"))
+    domains = _outcomes(hosts, "domain", "suffix", "all")
+    suffixes = _outcomes(domains, "suffix", "all")
+    found = _outcomes(suffixes, "all").withColumn("mean", (F.col("bad") + 1) / (F.col("n") + 2)).withColumn(
+        "variance", F.col("mean") * (1 - F.col("mean")) / (F.col("n") + 3))
+    for level, up in ((suffixes, "all"), (domains, "suffix"), (hosts, "domain")):
+        found = _shrunk(level, found, up)
+    return found.select("host", F.col("mean").alias("bad_share"), F.sqrt("variance").alias("doubt"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, most_bad: float = 0.5, certainty: float = 2.0) -> DataFrame:

@@ -425,6 +425,16 @@ def test_reputation_follows_outcomes_and_neighbours(spark):
     assert got["new.x.net"].doubt > got["bad.x.net"].doubt
 
 
+@pytest.mark.parametrize("others", [0, 40])
+def test_hosts_are_not_blocked_for_a_stranger(spark, others):
+    made = [("a.co.kr", True)] * 1000 + [("b.co.kr", None), ("www.a.co.kr", None), ("kr", None), ("", None)]
+    made += [(f"h{i}.net", False) for i in range(others)] + [(f"h{i}.spam.net", True) for i in range(others)] + [("new.spam.net", None)]
+    got = {r.host: r.bad_share - 2 * r.doubt for r in hosts.host_reputation(spark.createDataFrame(made, "host string, bad boolean")).collect()}
+    assert len(got) == 6 + 2 * others
+    assert got["a.co.kr"] > 0.5 > max(got["b.co.kr"], got["kr"], got[""])
+    assert (got["new.spam.net"] > 0.5) == bool(others)
+
+
 def test_empty_tables(spark, empty, tokenizer_path):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     known = licences.known_licences(spark)
