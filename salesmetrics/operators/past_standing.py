@@ -11,6 +11,8 @@ size, and a change that comes first in both orders is counted in one of three wa
 * in the same block by time: within that block;
 * in an earlier block by time and the same one by value: within the block by value;
 * in an earlier block by both: from the summed weights of pairs of blocks.
+
+Rows are dealt out to as many tasks as there are blocks, so a task holds no more rows when there are more of them.
 """
 
 from __future__ import annotations
@@ -45,14 +47,18 @@ def weight_before(places: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return total
 
 
-def _in_order(rows: DataFrame, order: Sequence[Column], name: str, block_rows: int) -> DataFrame:
+def blocks_of(rows: DataFrame, block_rows: int = BLOCK_ROWS) -> int:
+    """The number of tasks among which ``rows`` are dealt out."""
+    return rows.count() // block_rows + 1
+
+
+def _in_order(rows: DataFrame, order: Sequence[Column], name: str, blocks: int) -> DataFrame:
     """``rows`` with their place in ``order`` as ``name`` and their block as ``name_block``; places have gaps."""
-    blocks = rows.count() // block_rows + 1
     placed = rows.repartitionByRange(blocks, *order).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
     return saved(placed.withColumn(f"{name}_block", F.shiftright(name, 33)), "ordered_changes")
 
 
-def _within(points: DataFrame, block: str, first: Sequence[str], place: str) -> DataFrame:
+def _within(points: DataFrame, block: str, first: Sequence[str], place: str, blocks: int) -> DataFrame:
     """Weights that come first in both orders within one block."""
 
     def count(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -60,7 +66,8 @@ def _within(points: DataFrame, block: str, first: Sequence[str], place: str) ->
         counted = pdf.assign(above=weight_before(pdf[place].to_numpy(), pdf["weight"].to_numpy()))
         return counted.loc[counted["weight"] == 0, ["by_time", "above"]]
 
-    return points.select(block, *{"by_time", "weight", place, *first}).groupBy(block).applyInPandas(count, "by_time long, above long")
+    dealt = points.select(block, *{"by_time", "weight", place, *first}).repartition(blocks, block)
+    return dealt.groupBy(block).applyInPandas(count, "by_time long, above long")
 
 
 def _between(points: DataFrame) -> DataFrame:
@@ -88,21 +95,22 @@ def customers_above(changes: DataFrame, asked: DataFrame, block_rows: int = BLOC
     (seller_key, customer_no, at, value). A null value asks for all customers. Returns ``asked`` with ``above``.
     """
     points = changes.select(*MOMENT, "value", "weight").unionByName(asked.select(*MOMENT, "value", F.lit(0).alias("weight")))
-    is_asked = F.col("weight") == 0
+    is_asked, blocks = F.col("weight") == 0, blocks_of(points, block_rows)
     points = _in_order(points, [F.col("seller_key"), F.col("at"), is_asked, F.col("customer_no"), F.col("value"), F.col("weight")],
-                       "by_time", block_rows)
+                       "by_time", blocks)
     points = _in_order(points, [F.desc("seller_key"), F.desc_nulls_last("value"), is_asked.desc(), F.col("customer_no"), F.col("by_time")],
-                       "by_value", block_rows)
+                       "by_value", blocks)
     changed = points.withColumn("changes", F.col("weight") != 0)  # of one block by time, askers come first
     parts: Iterable[DataFrame] = (
-        _within(points, "by_time_block", ["by_time"], "by_value"),
-        _within(changed, "by_value_block", ["by_time_block", "changes"], "by_value"),
+        _within(points, "by_time_block", ["by_time"], "by_value", blocks),
+        _within(changed, "by_value_block", ["by_time_block", "changes"], "by_value", blocks),
         _between(points),
     )
     first, *others = parts
     for other in others:
         first = first.unionByName(other)
-    return points.where(is_asked).join(first.groupBy("by_time").agg(F.sum("above").alias("above")), "by_time").select(*MOMENT, "value", "above")
+    above = first.repartition(blocks, "by_time").groupBy("by_time").agg(F.sum("above").alias("above"))
+    return points.where(is_asked).repartition(blocks, "by_time").join(above, "by_time").select(*MOMENT, "value", "above")
 
 
 def high_value_at(purchases: DataFrame, moments: DataFrame, value_quantile: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -116,15 +124,16 @@ def high_value_at(purchases: DataFrame, moments: DataFrame, value_quantile: floa
     total = F.sum("amount").over(pair.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     totals = purchases.withColumn("total", total).withColumn("former", F.lag("total").over(pair))
     totals = saved(totals.select("seller_key", "customer_no", "op_ts", "total", "former"), "running_totals")
-    keys = ["seller_key", "customer_no", "last_purchase"]
-    valued = saved(moments.join(totals.withColumnRenamed("op_ts", "last_purchase").drop("former"), keys), "valued_moments")
+    blocks, keys = blocks_of(totals, block_rows), ["seller_key", "customer_no", "last_purchase"]
+    then = totals.withColumnRenamed("op_ts", "last_purchase").drop("former")
+    valued = saved(moments.repartition(blocks, *keys).join(then.repartition(blocks, *keys), keys), "valued_moments")
 
     entered = totals.select("seller_key", "customer_no", F.col("op_ts").alias("at"), F.col("total").alias("value"), F.lit(1).alias("weight"))
     left = totals.where("former is not null").select(
         "seller_key", "customer_no", F.col("op_ts").alias("at"), F.col("former").alias("value"), F.lit(-1).alias("weight"))
     own = valued.select(*MOMENT, F.col("total").alias("value"))
     everyone = valued.select(*MOMENT, F.lit(None).cast(own.schema["value"].dataType).alias("value"))
-    counted = customers_above(entered.unionByName(left), own.unionByName(everyone), block_rows).groupBy(*MOMENT).agg(
+    counted = customers_above(entered.unionByName(left), own.unionByName(everyone), block_rows).repartition(blocks, *MOMENT).groupBy(*MOMENT).agg(
         F.max(F.when(F.col("value").isNotNull(), F.col("above"))).alias("greater_rows"),
         F.max(F.when(F.col("value").isNull(), F.col("above"))).alias("group_rows"))
-    return valued.join(counted, MOMENT).withColumn("high_value", reaches_quantile(value_quantile)).drop("greater_rows", "group_rows")
+    return valued.repartition(blocks, *MOMENT).join(counted, MOMENT).withColumn("high_value", reaches_quantile(value_quantile)).drop("greater_rows", "group_rows")

@@ -5,7 +5,8 @@ arrive in any order: one that falls into a gap withdraws the alert that the gap
 
 Each batch adds its purchases and the changes of alerts under its own number, so a replayed batch writes the same
 folders again and no alert is raised twice. Only pairs that the batch touches, or whose last purchase has just grown
-old enough, are looked at. A record of the latest operation time, written last, makes the batch visible.
+old enough, are looked at. A record of the latest operation time, written last, makes the batch visible. The number
+of tasks follows that of purchases, so that none has to hold more as history grows.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from salesmetrics.functions import revenue_amount, seller_key
-from salesmetrics.operators.past_standing import high_value_at
+from salesmetrics.operators.past_standing import blocks_of, high_value_at
 from salesmetrics.session import saved
 from salesmetrics.streaming.base_append import read_operations_stream
 
@@ -56,37 +57,42 @@ class DormancyAlerts:
     def purchases(self, before: int) -> DataFrame:
         """What each pair bought at each time."""
         held = self._read("purchases", PURCHASES, before)
-        return held.groupBy(*PAIR, "op_ts").agg(F.sum("amount").cast("decimal(38,8)").alias("amount"))
+        return held.repartition(blocks_of(held), *PAIR).groupBy(*PAIR, "op_ts").agg(F.sum("amount").cast("decimal(38,8)").alias("amount"))
 
     def changes(self) -> DataFrame:
         """Every change of an alert, with its batch: ``raised``, ``returned`` (the next purchase is known or another) or ``withdrawn``."""
         return self._read("changes", CHANGES, self.applied())
 
-    def _standing(self, before: int) -> DataFrame:
-        newest = self._read("changes", CHANGES, before).groupBy(*ALERT).agg(F.max_by(F.struct("returned_at", "change"), "batch").alias("v"))
+    def _standing(self, before: int, tasks: int) -> DataFrame:
+        held = self._read("changes", CHANGES, before).repartition(tasks, *PAIR)
+        newest = held.groupBy(*ALERT).agg(F.max_by(F.struct("returned_at", "change"), "batch").alias("v"))
         return newest.select(*ALERT, "v.*").where("change <> 'withdrawn'").drop("change")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         """Take in one batch of transactions; those without a customer only move the time on."""
-        spelled = rows.groupBy("seller", "customer_no", "op_ts").agg(F.sum(revenue_amount("revenue")).alias("amount"))
-        keyed = spelled.where("customer_no is not null").withColumn("seller_key", seller_key("seller"))
-        self._write(keyed.groupBy(*PAIR, "op_ts").agg(F.sum("amount").cast("decimal(38,8)").alias("amount")), "purchases", batch)
+        keyed = rows.where("customer_no is not null").select(
+            seller_key("seller").alias("seller_key"), "customer_no", "op_ts", revenue_amount("revenue").alias("amount"))
+        bought = keyed.repartition(blocks_of(rows), *PAIR).groupBy(*PAIR, "op_ts").agg(F.sum("amount").cast("decimal(38,8)").alias("amount"))
+        self._write(bought, "purchases", batch)
         earlier = self._clock(batch).agg(F.max("latest").alias("t"))
         was = earlier.first().t
         clock = saved(rows.agg(F.max("op_ts").alias("t")).unionByName(earlier).agg(F.max("t").alias("latest")), "clock")
 
         held = self._read("purchases", PURCHASES, batch + 1)
+        tasks = blocks_of(held)
         aged = F.lit(True) if was is None else F.col("op_ts") + self.wait > F.lit(was)
         due = held.where(aged & (F.col("op_ts") + self.wait <= clock.scalar()))
-        looked_at = saved(held.where(F.col("batch") == batch).select(*PAIR).unionByName(due.select(*PAIR)).distinct(), "pairs")
-        times = held.join(looked_at, PAIR, "left_semi").select(*PAIR, F.col("op_ts").alias("last_purchase")).distinct()
+        pairs = held.where(F.col("batch") == batch).select(*PAIR).unionByName(due.select(*PAIR)).distinct()
+        looked_at = saved(pairs, "pairs").repartition(tasks, *PAIR)
+        times = held.repartition(tasks, *PAIR).join(looked_at, PAIR, "left_semi").select(*PAIR, F.col("op_ts").alias("last_purchase")).distinct()
         next_time = F.lead("last_purchase").over(Window.partitionBy(*PAIR).orderBy("last_purchase"))
         alert_at = F.col("last_purchase") + self.wait
         gaps = times.withColumn("returned_at", next_time).where(
             (alert_at <= clock.scalar()) & (F.col("returned_at").isNull() | (F.col("returned_at") > alert_at)))
 
-        known = self._standing(batch).join(looked_at, PAIR, "left_semi").select(*ALERT, F.struct("returned_at").alias("known"))
-        both = gaps.select(*ALERT, F.struct("returned_at").alias("found")).join(known, ALERT, "full")
+        known = self._standing(batch, tasks).join(looked_at, PAIR, "left_semi").select(*ALERT, F.struct("returned_at").alias("known"))
+        found = gaps.select(*ALERT, F.struct("returned_at").alias("found"))
+        both = found.repartition(tasks, *ALERT).join(known.repartition(tasks, *ALERT), ALERT, "full")
         change = F.when(F.col("known").isNull(), "raised").when(F.col("found").isNull(), "withdrawn").otherwise("returned")
         changed = both.where(~F.col("found").eqNullSafe(F.col("known")))
         self._write(changed.select(*ALERT, "found.returned_at", change.alias("change")), "changes", batch)
@@ -95,7 +101,8 @@ class DormancyAlerts:
     def alerts(self, value_quantile: float = 0.8) -> DataFrame:
         """All alerts in force, with the pair's revenue up to then and whether that made it one of the seller's best customers."""
         before = self.applied()
-        standing = self._standing(before).withColumn("at", F.col("last_purchase") + self.wait)
+        tasks = blocks_of(self._read("purchases", PURCHASES, before))
+        standing = self._standing(before, tasks).withColumn("at", F.col("last_purchase") + self.wait)
         return high_value_at(self.purchases(before), standing, value_quantile).select(
             *ALERT, F.col("at").alias("alert_at"), "returned_at", F.col("total").cast("double").alias("total_revenue"), "high_value")
 

@@ -104,3 +104,10 @@ def test_customers_above_over_blocks(spark, block_rows):
                           spark.createDataFrame(asked, "seller_key string, customer_no long, at int, value int"), block_rows)
     want = [(*q, sum(w for s, _, at, v, w in changes if s == q[0] and at <= q[2] and (q[3] is None or v > q[3]))) for q in asked]
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_tasks_follow_the_number_of_rows(spark):
+    """Else each task would hold more as history grows."""
+    changes = spark.range(400).selectExpr("'a' AS seller_key", "id AS customer_no", "int(id) AS at", "int(id % 7) AS value", "1 AS weight")
+    counted = customers_above(changes, changes.drop("weight"), 50)
+    assert counted.rdd.getNumPartitions() == 800 // 50 + 1
