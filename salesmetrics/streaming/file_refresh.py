@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from salesmetrics.operators.base import enriched_base, prepare_sales
+from salesmetrics.session import saved
 from salesmetrics.sources.tables import SalesInputs
 from salesmetrics.streaming.base_append import read_operations_stream
 
@@ -46,7 +47,10 @@ def start_file_refresh(
 
 
 def read_refreshed_base(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
-    """The rows of each file's latest load, in the ``schema`` of the base."""
-    held = spark.read.schema(schema).parquet(table_dir)
-    latest = held.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
-    return held.join(latest, ["file_name", "loaded_at"]).dropDuplicates(["file_name", "row_num"]).select(schema.names)
+    """The rows of each file's latest load, in the ``schema`` of the base.
+
+    The load times are saved first: Spark then knows their size and, if they are few, moves rows only once, to drop repeats.
+    """
+    held, key = spark.read.schema(schema).parquet(table_dir), ["row_num", "file_name"]  # numbers sort faster than names
+    latest = saved(held.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at")), "latest_loads")
+    return held.join(latest, ["file_name", "loaded_at"]).repartition(*key).dropDuplicates(key).select(schema.names)

@@ -6,6 +6,7 @@ import io
 import pytest
 
 from salesmetrics import queries as q
+from salesmetrics.streaming.file_refresh import read_refreshed_base
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -61,3 +62,11 @@ def test_rank_windows_are_split_by_value_slice(spark, sf0001):
     lines = plan(q.customer_rank(spark, sf0001), "simple").splitlines()
     windows = [ln for ln in lines if "Window [" in ln and "row_number()" in ln]
     assert windows and all("_slice" in ln for ln in windows)
+
+
+def test_refreshed_base_moves_rows_once(spark, tmp_path):
+    columns = "id % 3 AS file_name, id AS row_num, timestamp_ntz'2025-01-01' AS loaded_at, 'x' AS seller".split(", ")
+    rows = spark.range(30).selectExpr(*columns)
+    rows.write.parquet(f"{tmp_path}/batch=0")
+    found = read_refreshed_base(spark, str(tmp_path), rows.schema)
+    assert plan(found, "simple").count("Exchange hashpartitioning") == 1 and found.count() == 30
