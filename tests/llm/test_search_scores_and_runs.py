@@ -89,27 +89,50 @@ def test_contexts_help_on_held_out_texts(spark):
     assert score > 0.75 * base
 
 
-def test_next_words_have_probabilities_that_add_up_to_one(spark):
+def counted(texts):
+    """Counts of all n-grams of up to three words, each text closed by an end."""
+    held = [[*t.split(), "\n"] for t in texts]
+    return Counter(tuple(ws[i:i + n]) for ws in held for n in (1, 2, 3) for i in range(len(ws) - n + 1))
+
+
+def test_next_words_have_probabilities_that_add_up_to_one():
     rng = random.Random(8)
-    texts = [" ".join(rng.choice(["a b c", "a b d", "b a", "c"]) for _ in range(200)) for _ in range(20)]
-    found = frame(spark, [(i, t, None, None) for i, t in enumerate(texts)])
-    blocks = scoring.pack(found, F.lit(True)).cache()
-    total = blocks.agg(F.sum("n_train")).first()[0]
-    tree = scoring.learn(blocks, scoring.word_counts(blocks, 2, 1), total, 8)
-    counts = tree.counts[0]
-    for context in ([], [0], [1], [0, 1], [1, 0], [2, 3]):
-        after = 0.5 / (total + 0.5 * (tree.distinct + 1))  # an unknown word, before its share of the contexts
+    seen = counted([" ".join(rng.choice(["a b c", "a b d", "b a", "c"]) for _ in range(200)) for _ in range(20)])
+    words = [g[0] for g in seen if len(g) == 1]
+    total = sum(seen[w,] for w in words)
+    for context in ([], ["a"], ["b"], ["a", "b"], ["b", "a"], ["c", "d"], ["new"], ["a", "new"]):
+        after = 0.5 / (total + 0.5 * (len(words) + 1))  # an unknown word, before its share of the contexts
         probability = []
-        for word, count in [*enumerate(counts), (-1, 0)]:
-            codes = np.array([*context, word])
-            first = np.arange(len(codes)) == 0
-            numbers = tree.numbers(np.append(tree.hashes, 0).astype("<u8"), codes, first)
-            n = np.append(counts, 0)[codes]
-            n[-1] = count
-            probability.append(10 ** tree.score(n, numbers, first)[-1])
+        for word in [*words, "unknown"]:
+            text = [*context, word]
+            counts = [np.array([seen[tuple(text[max(i - n, 0):i + 1])] if i >= n else 0 for i in range(len(text))]) for n in range(3)]
+            places = scoring.ends(np.arange(len(text)) == 0)
+            probability.append(10 ** scoring.word_scores(counts, places, total, len(words))[1][-1])
         assert abs(sum(probability) - 1) < 1e-9 and probability[-1] < 3 * after + 1
 
 
+@pytest.mark.parametrize("block,grams", [(1 << 20, 1 << 22), (50, 100)])
+def test_every_context_counts_however_rare(spark, monkeypatch, block, grams):
+    """Scores follow from the counts of all n-grams, also of those that occur once."""
+    monkeypatch.setattr(scoring, "BLOCK_WORDS", block)
+    monkeypatch.setattr(scoring, "RANGE_GRAMS", grams)
+    rng = random.Random(4)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 500}" for _ in range(rng.randrange(40))) for _ in range(60)]
+    texts += texts[:5]  # the copies are held out
+    seen = counted(texts[:60])
+    total, distinct = sum(n for g, n in seen.items() if len(g) == 1), sum(len(g) == 1 for g in seen)
+    found = {r.doc_id: r.score for r in scoring.text_scores(frame(spark, [(i, t, None, None) for i, t in enumerate(texts)]), F.col("doc_id") < 60).collect()}
+    for i, text in enumerate(texts):
+        words, want = [*text.split(), "\n"], 0
+        for k in range(len(words)):
+            p = (seen[words[k],] + 0.5) / (total + 0.5 * (distinct + 1))
+            for n, weight in zip((1, 2), scoring.PARENT_WEIGHTS, strict=True):
+                if k >= n:
+                    p = (seen[tuple(words[k - n:k + 1])] + weight * p) / (seen[tuple(words[k - n:k])] + weight)
+            want += math.log10(p)
+        assert abs(found[i] - want) < 1e-6
+
+
 def all_runs(words, exponent, least):
     out = []
     for q in range(1, len(words) // exponent + 1):
